@@ -18,6 +18,9 @@ ENVELOPE = StructType([
     StructField("timestamp", TimestampType()),
 ])
 
+# Optional message headers, as Spark's Kafka source gives them with ``includeHeaders``.
+HEADERS = ArrayType(StructType([StructField("key", StringType()), StructField("value", BinaryType())]))
+
 REVIEW_TABLE = StructType(
     [StructField("id", LongType(), False)] + [StructField(c, StringType()) for c in REVIEW_FIELDS]
 )
