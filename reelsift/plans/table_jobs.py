@@ -18,7 +18,7 @@ from reelsift.plans import ingest as ingest_plan
 from reelsift.plans import search as search_plan
 from reelsift.plans.models import latest_projection
 from reelsift.schemas import REVIEW_FIELDS, SEARCH_REQUEST
-from reelsift.session import new_run_dir, use_json_settings
+from reelsift.session import new_run_dir, prepare, use_json_settings
 from reelsift.sources import tables, topics
 from reelsift.streaming import common as stream_common
 from reelsift.streaming import ingest as stream_ingest
@@ -26,6 +26,7 @@ from reelsift.streaming import search as stream_search_mod
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -181,9 +182,15 @@ def read_topic(spark, data_dir):
 
 
 def _stage_topic(spark, data_dir, run) -> str:
-    """The review topic as a file-backed topic folder (the table already is one)."""
-    del spark, run
-    return f"{data_dir.rstrip('/')}/review_messages.parquet"
+    """Store the review messages table as a file-backed topic folder in the run folder.
+
+    A streaming file source watches a folder; the stored table is copied into one batch of a
+    topic folder by a distributed write, so the stream reads every message of the table.
+    """
+    path = f"{run}/review-topic"
+    topics.write_topic(_t(spark, data_dir, "review_messages").select(*topics.ENVELOPE_COLUMNS),
+                       path, batch_id=0)
+    return path
 
 
 def stream_ingest_reviews(spark, data_dir):
@@ -333,9 +340,11 @@ def publish_search_queries(spark, data_dir):
     return written.select("request_id", "key", "value", "timestamp")
 
 
-def _request_stream(spark, data_dir):
-    return (spark.readStream.schema(SEARCH_REQUEST)
-            .parquet(f"{data_dir.rstrip('/')}/search_requests.parquet"))
+def _request_stream(spark, data_dir, run):
+    """The search requests table as a stream: copied into a watched folder, then read from it."""
+    path = f"{run}/requests"
+    _t(spark, data_dir, "search_requests").write.mode("overwrite").parquet(path)
+    return spark.readStream.schema(SEARCH_REQUEST).parquet(path)
 
 
 def stream_search(spark, data_dir):
@@ -344,7 +353,7 @@ def stream_search(spark, data_dir):
     index_path = f"{run}/index"
     index_plan.build_corpus_index(spark, _t(spark, data_dir, "review_store"), proj, index_path)
     q = stream_search_mod.stream_search(
-        spark, _request_stream(spark, data_dir),
+        spark, _request_stream(spark, data_dir, run),
         lambda: index_plan.read_index(spark, index_path, proj.version), proj,
         f"{run}/inference-output", f"{run}/checkpoint", 10)
     stream_common.run_to_end(q)
@@ -360,7 +369,7 @@ def stream_running_top_k(spark, data_dir):
     index_path = f"{run}/index"
     index_plan.build_corpus_index(spark, _t(spark, data_dir, "review_store"), proj, index_path)
     q = stream_search_mod.stream_running_top_k(
-        spark, _request_stream(spark, data_dir),
+        spark, _request_stream(spark, data_dir, run),
         lambda: index_plan.read_index(spark, index_path, proj.version), proj,
         f"{run}/state", f"{run}/output", f"{run}/checkpoint", 10)
     stream_common.run_to_end(q)
@@ -375,7 +384,7 @@ def stream_search_watermarked(spark, data_dir):
     index_path = f"{run}/index"
     index_plan.build_corpus_index(spark, _t(spark, data_dir, "review_store"), proj, index_path)
     q = stream_search_mod.stream_search_watermarked(
-        spark, _request_stream(spark, data_dir),
+        spark, _request_stream(spark, data_dir, run),
         lambda: index_plan.read_index(spark, index_path, proj.version), proj,
         f"{run}/output", f"{run}/checkpoint", 10)
     stream_common.run_to_end(q)

@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+_PREPARED: set[str] = set()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged tables and lineage cuts all live below it, so that any executor
-    can reach them and a lost executor does not take state with it.
+    can reach them and a lost executor does not take state with it. On a cluster the setting is
+    required. A single-machine session (``local[...]``) without it gets a scratch folder of its
+    own, set in the session, since there the machine is the whole cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and _is_local(spark):
+        root = tempfile.mkdtemp(prefix="reelsift-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
@@ -23,8 +38,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Once per Spark application: make the package importable in local Python workers.
+
+    On a cluster the package is deployed with the job (``spark-submit --py-files``); a local
+    session started from any folder gets it shipped as a zip of this installed package.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _PREPARED:
+        return
+    if _is_local(spark):
+        here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="reelsift-"),
+                                                   "reelsift"), "zip", here, "reelsift")
+        spark.sparkContext.addPyFile(archive)
+    _PREPARED.add(app)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
+    prepare(spark)
     return f"{checkpoint_root(spark)}/reelsift-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
