@@ -55,9 +55,9 @@ def count_windows(ok_msgs: DataFrame, size: int = 300,
     if not isinstance(size, int) or size <= 0:
         raise ValueError("size must be a positive integer")
     numbered = number_rows(ok_msgs, ["partition", "offset"], offset_ranges(range_rows), "__n", 0)
-    total = numbered.agg(F.count(F.lit(1)).alias("__total"))
-    return (numbered.crossJoin(F.broadcast(total))
-            .where(F.col("__n") < F.floor(F.col("__total") / size) * size)
+    # One scalar reaches the driver: how many messages fill complete windows.
+    complete = (ok_msgs.count() // size) * size
+    return (numbered.where(F.col("__n") < F.lit(complete))
             .withColumn("window_id", F.floor(F.col("__n") / size).cast("long"))
             .withColumn("pos", (F.col("__n") % size).cast("int"))
-            .drop("__n", "__total"))
+            .drop("__n"))

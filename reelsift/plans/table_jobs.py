@@ -8,10 +8,11 @@ folder below the cluster's shared checkpoint root and return what they wrote, re
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.functions.vectors import HashingEncoder, l2_normalized, truncated
+from reelsift.functions.vectors import DEFAULT_DIM, HashingEncoder, l2_normalized, truncated
 from reelsift.operators import cleaning, messages, ordering, results, search, training
 from reelsift.plans import index as index_plan
 from reelsift.plans import ingest as ingest_plan
@@ -22,6 +23,7 @@ from reelsift.session import new_run_dir, prepare, use_json_settings
 from reelsift.sources import tables, topics
 from reelsift.streaming import common as stream_common
 from reelsift.streaming import ingest as stream_ingest
+from reelsift.streaming import retrain as stream_retrain_mod
 from reelsift.streaming import search as stream_search_mod
 
 
@@ -101,7 +103,8 @@ def publish_clean_reviews(spark, data_dir):
     topics.publish(msgs, f"{run}/review", ingest_plan.SCRAPE_ORDER, topic_name="review",
                    partitions=4, range_col=ingest_plan.scrape_ranges())
     tables.write_batch(cleaning.clean_rejects(lines), f"{run}/rejects", 0)
-    return _from_headers(topics.read_topic_batch(spark, f"{run}/review", include_headers=True))
+    return _from_headers(topics.read_topic_batch(spark, f"{run}/review", include_headers=True)
+                         ).select("line_id", "url", "pos", "key", "value")
 
 
 def _from_headers(msgs: DataFrame) -> DataFrame:
@@ -441,3 +444,41 @@ def search_over_ingested_reviews(spark, data_dir):
     return ranked.select("key", "rank",
                          F.floor(F.col("id") / (1 << 40)).cast("int").alias("partition"),
                          F.pmod(F.col("id"), F.lit(1 << 40)).alias("offset"), "movie", "score")
+
+
+# ---- encoder tuning ---------------------------------------------------------------------------
+
+def fit_projection(spark, data_dir, seed: int = 7):
+    """Fit the encoder's linear map on every training pair, starting from the latest model."""
+    run = new_run_dir(spark, "fit")
+    _, pairs = _pairs(spark, data_dir)
+    proj = _projection(spark, data_dir)
+    init = proj.weights if proj.weights is not None else np.eye(DEFAULT_DIM)
+    batches, _ = training.no_duplicate_batches(pairs, training.BATCH_SIZE, seed)
+    # Both vector sets are written once and read back: the fit scans them many times.
+    (training.with_pair_vectors(batches).select("batch_id", "a", "p")
+     .write.parquet(f"{run}/train"))
+    (training.with_pair_vectors(training.consecutive_groups(pairs)).select("batch_id", "a", "p")
+     .write.parquet(f"{run}/check"))
+    check = spark.read.parquet(f"{run}/check")
+    n_pairs = check.count()
+    w, before, after = training.fit_with_backoff(spark.read.parquet(f"{run}/train"), check, init)
+    return spark.createDataFrame(
+        [(int(w.shape[0]), int(n_pairs), w.reshape(-1).astype(float).tolist(), float(before),
+          float(after))],
+        "dim int, n_pairs bigint, weights array<float>, loss_before double, loss_after double")
+
+
+def stream_retrain(spark, data_dir, seed: int = 7):
+    """Tune the encoder on each complete window of the review topic read as a stream."""
+    use_json_settings(spark)
+    run = new_run_dir(spark, "retrain")
+    stream = topics.read_topic(spark, _stage_topic(spark, data_dir, run), "earliest")
+    q = stream_retrain_mod.stream_retrain(spark, stream, _t(spark, data_dir, "encoder_models"),
+                                          f"{run}/models", f"{run}/checkpoint", seed=seed)
+    stream_common.run_to_end(q)
+    if not tables.table_exists(spark, f"{run}/models"):
+        return spark.createDataFrame([], "model_version bigint, window_id bigint, n_pairs bigint, "
+                                         "dim int, weights array<float>")
+    return spark.read.parquet(f"{run}/models").select(
+        "model_version", "window_id", "n_pairs", "dim", "weights")
