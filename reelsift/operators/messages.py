@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.payloads import payload_text, verdict
 from reelsift.schemas import REVIEW_FIELDS, REVIEW_MESSAGE
+from reelsift.session import use_json_settings
 
 # Keys the producer can be asked to require, in the order they are reported.
 REQUIRED_KEYS = ["critic", "movie", "state", "date"]
 
 
 def screen_payloads(msgs: DataFrame) -> DataFrame:
-    """Add ``verdict``: ok, empty, malformed or not_object, from the value alone."""
+    """Add ``verdict``: ok, empty, malformed or not_object, from the value alone.
+
+    A repeated key does not make an object malformed; the last value counts.
+    """
+    use_json_settings(msgs.sparkSession)
     return msgs.withColumn("verdict", verdict(F.col("value")))
 
 
@@ -42,6 +47,7 @@ def decode_reviews(ok_msgs: DataFrame) -> DataFrame:
     Missing keys and JSON null give NULL, numbers and booleans their JSON text, nested values their
     JSON text; other keys are dropped; a repeated key keeps its last value.
     """
+    use_json_settings(ok_msgs.sparkSession)
     r = F.from_json(payload_text(F.col("value")), REVIEW_MESSAGE)
     return ok_msgs.withColumn("__r", r).select(
         *[c for c in ok_msgs.columns if c not in REVIEW_FIELDS],
