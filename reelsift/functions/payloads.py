@@ -23,23 +23,40 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def _items(text: Column) -> Column:
+    """``text`` wrapped in ``[...]`` and parsed, as an array of variants (NULL if it fails)."""
+    arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_variant_get(arr, "$", "array<variant>")
+
+
+def _member_ok(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
+
+
 def single_json_value(text: Column) -> Column:
     """The parsed variant when ``text`` is exactly one JSON value, else NULL."""
-    as_array = F.concat(F.lit("["), text, F.lit("]"))
-    as_member = F.concat(F.lit('{"k":'), text, F.lit("}"))
-    one = (F.try_parse_json(as_array).isNotNull()
-           & F.try_parse_json(as_member).isNotNull()
-           & (F.json_array_length(as_array) == 1))
-    return F.when(one, F.try_parse_json(text))
+    return F.transform(
+        F.array(_items(text)),
+        lambda items: F.when((F.size(items) == 1) & _member_ok(text), F.element_at(items, 1)),
+    )[0]
 
 
 def verdict(value: Column) -> Column:
-    """ok, empty, malformed or not_object for a binary message value."""
-    v = single_json_value(payload_text(value))
-    canon = F.to_json(v)
-    is_number = canon.rlike("^-?[0-9]")
-    empty = canon.isin(*_EMPTY_TEXTS) | (is_number & (canon.try_cast("double") == 0))
-    return (F.when(v.isNull(), "malformed")
-            .when(empty, "empty")
-            .when(~canon.startswith("{"), "not_object")
-            .otherwise("ok"))
+    """ok, empty, malformed or not_object for a binary message value.
+
+    Each wrap is parsed once per row: the parsed array is bound to a lambda argument, so the
+    several tests on it do not parse the text again.
+    """
+    text = payload_text(value)
+
+    def judge(items: Column) -> Column:
+        v = F.element_at(items, 1)
+        canon = F.to_json(v)
+        is_number = canon.rlike("^-?[0-9]")
+        empty = canon.isin(*_EMPTY_TEXTS) | (is_number & (canon.try_cast("double") == 0))
+        return (F.when(items.isNull() | (F.size(items) != 1) | ~_member_ok(text), "malformed")
+                .when(empty, "empty")
+                .when(~canon.startswith("{"), "not_object")
+                .otherwise("ok"))
+
+    return F.transform(F.array(_items(text)), judge)[0]

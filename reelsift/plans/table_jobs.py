@@ -19,7 +19,7 @@ from reelsift.plans import ingest as ingest_plan
 from reelsift.plans import search as search_plan
 from reelsift.plans.models import latest_projection
 from reelsift.schemas import REVIEW_FIELDS, SEARCH_REQUEST
-from reelsift.session import new_run_dir, prepare, use_json_settings
+from reelsift.session import new_run_dir, prepare, spread, use_json_settings
 from reelsift.sources import tables, topics
 from reelsift.streaming import common as stream_common
 from reelsift.streaming import ingest as stream_ingest
@@ -29,7 +29,7 @@ from reelsift.streaming import search as stream_search_mod
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def _messages(spark, data_dir):

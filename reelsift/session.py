@@ -72,3 +72,16 @@ def cut_lineage(df, spark: SparkSession):
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Give a scan at least as many tasks as the cluster has cores.
+
+    A table stored as a few large row groups scans as a few tasks, which leaves the per-row JSON,
+    hashing and scoring work on a few cores. Such a scan is split round-robin; a scan that
+    already has enough splits (any large table) is returned as it is, with no shuffle added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
