@@ -314,9 +314,13 @@ def score_pairs(spark, data_dir):
 
 
 def top_k(spark, data_dir, k: int = 5):
-    scores = search.score_pairs(_query_vectors(spark, data_dir), _corpus(spark, data_dir))
-    return search.top_k(scores, k, distinct_movies=True).select(
-        "key", "rank", "id", "movie", "score")
+    """The five best movies per distinct search, one review per movie, over all scored pairs.
+
+    Scores come from the same scan as ``score_pairs``, but each corpus partition keeps only its
+    best candidates per query before the shuffle: the result equals cutting every pair.
+    """
+    return search.search_top_k(_query_vectors(spark, data_dir), _corpus(spark, data_dir), k,
+                               distinct_movies=True)
 
 
 def block_similarity(spark, data_dir, k: int = 100):
