@@ -17,12 +17,20 @@ def read_scrape_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def last_entry_per_key(entries: Column) -> Column:
-    """Drop map entries whose key occurs again later (JSON objects: the last occurrence counts)."""
-    indexed = F.transform(entries, lambda e, i: F.struct(i.alias("i"), e.alias("e")))
-    kept = F.filter(indexed, lambda x: ~F.exists(
-        indexed, lambda y: (y["e"]["key"] == x["e"]["key"]) & (y["i"] > x["i"])))
-    return F.transform(kept, lambda x: F.struct(x["i"].alias("url_pos"), x["e"]["key"].alias("key"),
-                                                x["e"]["value"].alias("value")))
+    """Drop map entries whose key occurs again later (JSON objects: the last occurrence counts).
+
+    ``entries`` is bound once to a lambda argument, so an expensive input (a parsed line) is
+    evaluated once per row, not once per entry.
+    """
+    def keep_last(es: Column) -> Column:
+        indexed = F.transform(es, lambda e, i: F.struct(i.alias("i"), e.alias("e")))
+        kept = F.filter(indexed, lambda x: ~F.exists(
+            indexed, lambda y: (y["e"]["key"] == x["e"]["key"]) & (y["i"] > x["i"])))
+        return F.transform(kept, lambda x: F.struct(x["i"].alias("url_pos"),
+                                                    x["e"]["key"].alias("key"),
+                                                    x["e"]["value"].alias("value")))
+
+    return F.transform(F.array(entries), keep_last)[0]
 
 
 def dedup_object(m: Column) -> Column:
