@@ -112,27 +112,39 @@ class HashingEncoder:
     def embed(self, df: DataFrame, text_col: str, out_col: str = "embedding",
               projection: Projection | None = None, normalize: bool = False) -> DataFrame:
         """Add ``out_col`` (array<double>): base vector, optionally projected and unit-scaled."""
+        return self.embed_columns(df, [(text_col, out_col)], projection, normalize)
+
+    def embed_columns(self, df: DataFrame, pairs: list[tuple[str, str]],
+                      projection: Projection | None = None,
+                      normalize: bool = False) -> DataFrame:
+        """Embed several text columns in one Arrow pass: ``pairs`` of (text column, out column)."""
         dim = self.dim
         weights = None
         if projection is not None and projection.weights is not None:
             if projection.weights.shape != (dim, dim):
                 raise ValueError(f"model weights must be {dim} x {dim}")
             weights = df.sparkSession.sparkContext.broadcast(projection.weights.astype(np.float64))
-        staged = df.withColumn("__codes", token_codes(F.col(text_col), dim))
-        keep = [f for f in df.schema.fields if f.name != out_col]
-        out_schema = StructType(keep + [StructField(out_col, ArrayType(DoubleType()))])
+        outs = [o for _, o in pairs]
+        staged = df
+        for i, (text_col, _) in enumerate(pairs):
+            staged = staged.withColumn(f"__codes{i}", token_codes(F.col(text_col), dim))
+        keep = [f for f in df.schema.fields if f.name not in outs]
+        out_schema = StructType(keep + [StructField(o, ArrayType(DoubleType())) for o in outs])
         names = [f.name for f in keep]
 
         def run(batches):
             w = weights.value if weights is not None else None
             for rb in batches:
-                mat = _codes_to_matrix(rb.column("__codes"), dim)
-                if w is not None:
-                    mat = mat @ w.T
-                if normalize:
-                    mat = normalize_rows(mat)
-                cols = [rb.column(c) for c in names] + [_matrix_to_list(mat)]
-                yield pa.RecordBatch.from_arrays(cols, names=names + [out_col])
+                vecs = []
+                for i in range(len(pairs)):
+                    mat = _codes_to_matrix(rb.column(f"__codes{i}"), dim)
+                    if w is not None:
+                        mat = mat @ w.T
+                    if normalize:
+                        mat = normalize_rows(mat)
+                    vecs.append(_matrix_to_list(mat))
+                cols = [rb.column(c) for c in names] + vecs
+                yield pa.RecordBatch.from_arrays(cols, names=names + outs)
 
         return staged.mapInArrow(run, out_schema)
 
