@@ -49,7 +49,7 @@ def verdict(value: Column) -> Column:
     """
     text = payload_text(value)
 
-    def judge(items: Column) -> Column:
+    def classify(items: Column) -> Column:
         v = F.element_at(items, 1)
         canon = F.to_json(v)
         is_number = canon.rlike("^-?[0-9]")
@@ -59,4 +59,4 @@ def verdict(value: Column) -> Column:
                 .when(~canon.startswith("{"), "not_object")
                 .otherwise("ok"))
 
-    return F.transform(F.array(_items(text)), judge)[0]
+    return F.transform(F.array(_items(text)), classify)[0]

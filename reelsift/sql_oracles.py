@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over tables registered as views
+"""DuckDB SQL stating what some jobs return, over tables registered as views
 under their names. Tests compare the Spark jobs with these; each text lives in a ``.sql`` file
 beside the module that computes the job."""
 
