@@ -8,12 +8,16 @@ table lets through are compared, as text, with the broadcast set of benchmark wi
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.llm.common import staged
+
 #: ASCII letters and digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Benchmark windows above this many bytes are joined by a shuffle instead of a broadcast.
 BROADCAST_BYTES = 64 << 20
@@ -46,23 +50,25 @@ def _starts(words: Column, length: int) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, window: int, item_col: str,
-                      text_col: str) -> DataFrame:
-    """Distinct windows of all items: ``length, passage, slot`` and the ``items`` that hold each."""
-    words = benchmark.select(F.col(item_col).cast("string").alias("item"),
-                             words_of(F.col(text_col)).alias("words")).where(F.size("words") > 0)
-    parts = []
-    for length in range(1, window + 1):
-        own = words.where(F.size("words") == length if length < window
-                          else F.size("words") >= length)
-        codes = own.withColumn("codes", _word_codes(F.col("words")))
+                      text_col: str) -> tuple[DataFrame, list[int]]:
+    """Distinct windows of all items, and their lengths: ``window`` and those of shorter items.
+
+    The rows hold ``length, passage, slot`` and the ``items`` that have each passage.
+    """
+    words = words_of(F.col(text_col))
+    items = (benchmark.select(F.col(item_col).cast("string").alias("item"), words.alias("words"))
+             .withColumns({"length": F.least(F.size("words"), F.lit(window)),
+                           "codes": _word_codes(F.col("words"))}).where("length > 0"))
+    lengths = [r.length for r in items.select("length").distinct().orderBy("length").collect()]
+    parts = [items.limit(0).selectExpr("item", "length", "'' AS passage", "0 AS slot")]
+    for length in lengths:
         found = F.transform(_starts(F.col("words"), length), lambda i: F.struct(
             window_text(F.col("words"), i, length).alias("passage"),
             _slot(F.col("codes"), i, length).alias("slot")))
-        parts.append(codes.select("item", F.lit(length).alias("length"), F.inline(found)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.groupBy("length", "passage", "slot").agg(F.collect_set("item").alias("items"))
+        parts.append(items.where(F.col("length") == length)
+                     .select("item", "length", F.inline(found)))
+    out = functools.reduce(DataFrame.unionByName, parts)
+    return out.groupBy("length", "passage", "slot").agg(F.collect_set("item").alias("items")), lengths
 
 
 def _covered(spans: Column) -> Column:
@@ -90,17 +96,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     rows and repeated or null ids keep a row each; items without words or with a null id never
     count. The benchmark's windows are broadcast if they are small, and joined by a shuffle else.
     """
-    from reelsift.llm.common import staged
-
-    known = staged(benchmark_windows(benchmark, window, item_col, benchmark_text_col),
-                   "benchmark-windows")
+    known, lengths = benchmark_windows(benchmark, window, item_col, benchmark_text_col)
+    known = staged(known, "benchmark-windows")
     size = known.agg(F.sum(F.octet_length("passage") + 64)).first()[0] or 0
-    lengths = [r.length for r in known.select("length").distinct().orderBy("length").collect()]
     table = bytearray(SLOTS)
     for row in known.select("slot").distinct().toLocalIterator():  # at most SLOTS rows
         table[row.slot] = 1
-    taken = staged(docs.sparkSession.createDataFrame([(bytes(table),)], "slots binary"),
-                   "benchmark-slots").scalar()
+    taken = F.lit(bytes(table))
 
     rows = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                         words_of(F.col(text_col)).alias("words"))
