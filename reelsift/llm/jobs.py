@@ -10,9 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reelsift.llm.common import word_count
+from reelsift.session import new_run_dir
 
 BLANK_SEPARATED = r"[^\x20\x09-\x0D]+"
 
@@ -72,3 +72,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return count_tokens(table(spark, data_dir, "documents"),
                         tokenizer_path("piece_bpe_32k.model"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids, read the files back and report each one's place in them."""
+    from reelsift.llm.token_ids import read_token_ids, write_token_ids
+
+    path = f"{new_run_dir(spark, 'token-ids')}/ids"
+    write_token_ids(table(spark, data_dir, "documents"), path,
+                    tokenizer_path("word_bpe_49k.json"), end_id=1)
+    return read_token_ids(spark, path).select("doc_id", "start", "n_tokens",
+                                              F.crc32("ids").alias("ids_crc32"))
