@@ -83,3 +83,22 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                     tokenizer_path("word_bpe_49k.json"), end_id=1)
     return read_token_ids(spark, path).select("doc_id", "start", "n_tokens",
                                               F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good, with sources as sites and languages as sections."""
+    from reelsift.llm.quality import rate_quality
+
+    return rate_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that has not seen the labels of a held-out fifth."""
+    from reelsift.llm.toxicity import score_toxicity, train_toxicity
+
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = table(spark, data_dir, "documents")
+    model = train_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -168,9 +168,10 @@ def decode_block(block: bytes) -> np.ndarray:
             place = np.minimum(((code - low) // unit).astype(np.int64), total - 1)
             # Take out the extra room, which lies behind each predicted id's own.
             end = model.starts[second + 1] + extra_first * (first < second)
-            place -= np.clip(place - end + 1, 0, extra_second)
-            place -= np.clip(place - model.starts[first + 1] + 1, 0, extra_first)
-            ids = by_place[place.clip(0, model.size - 1)]
+            place -= np.minimum(np.maximum(place - end + 1, 0), extra_second)
+            end = model.starts[first + 1]
+            place -= np.minimum(np.maximum(place - end + 1, 0), extra_first)
+            ids = by_place[place]
             start, room = model.place(ids, first, second, extra_first, extra_second)
             low += unit * start.astype(np.uint64)
             width = unit * room.astype(np.uint64)

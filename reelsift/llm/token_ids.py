@@ -38,7 +38,11 @@ def blank_separated(text: str) -> list[str]:
 
 
 class WordIds(dict):
-    """Token ids by word, as little-endian 32-bit bytes; forgets all words beyond ``limit``."""
+    """Token ids by word, as little-endian 32-bit bytes.
+
+    Holds the words of the last one or two times ``limit`` different ones, so that frequent words
+    stay and memory is bounded.
+    """
 
     def __init__(self, tokenizer: str, limit: int):
         from tokenizers import Tokenizer
@@ -47,11 +51,22 @@ class WordIds(dict):
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.before: dict[str, bytes] = {}
+        self.bare = BareWords(self.tokenizer)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
-        if len(self) > self.limit:
+        found = self.before.get(word)
+        if found is None:
+            head = word.rstrip(".,")
+            if head != word and self.bare.takes(head):  # a sign after letters is a part of its own
+                found = self[head] + self[word[len(head):]]
+            elif self.bare.takes(word):
+                found = self.bare.encode(word)
+            else:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+                found = np.array(ids, "<u4").tobytes()
+        if len(self) >= self.limit:
+            self.before = dict(self)
             self.clear()
             self[""] = b""
         if len(word) <= 64:
@@ -62,6 +77,30 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, blank_separated(text))) if text else b""
 
 
+class BareWords:
+    """Straight way to the tokenizer's merges for lower-case words of Latin-1 letters.
+
+    Normalising and splitting leave such a word as it is, if it holds for a first few of them.
+    """
+
+    def __init__(self, tokenizer):
+        self.merges = tokenizer.model
+        visible = [b for b in range(256) if chr(b).isprintable() and b not in (32, 160, 173)]
+        hidden = [b for b in range(256) if b not in visible]  # byte-level models write these anew
+        self.letters = {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        probes = ["the", "thattion", "\u00e9l\u00e8ve", "stra\u00dfe", "a\u00f1o\u00e0", "zqxjkv"]
+        self.usable = all(self.encode(w) == np.array(
+            tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in probes)
+
+    def takes(self, word: str) -> bool:
+        return self.usable and word.isalpha() and word.islower() and max(word) <= "\xff"
+
+    def encode(self, word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.merges.tokenize(word)])
+
+
 def _block_writer(shared, key: int, end_id: int, vocabulary: int, cache_words: int,
                   id_type: pa.DataType) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
