@@ -102,3 +102,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word shingles, directly or by links."""
+    from reelsift.llm.near_duplicates import near_duplicate_groups
+
+    return near_duplicate_groups(table(spark, data_dir, "documents"), size=4, percent=85)
