@@ -5,9 +5,9 @@ similar enough if their first few shingles, the prefixes, overlap. A prefix that
 must overlap in one shingle more, so each document lengthens its prefix as far as that is expected
 to save comparisons, and a pair must share what the shorter of its two prefixes asks for.
 
-Only groups are wanted, not all pairs in them. So documents first meet around the smallest one that
-they share most with, in bounded groups that are searched outward from each member found; then only
-candidate pairs that are still in different groups are compared.
+Only groups are wanted, not all pairs in them. So each document first joins the family of the one it
+shares most with. Families are searched outward from each member found, in parts of bounded size;
+then only candidate pairs that no part held together and that are still unlinked are compared.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from reelsift.session import prepare
 CELLS, SLICES = 1 << 20, 64
 MOST_MATCHES = 8
 COMPARE_COST = 8.0       # of a comparison, in look-ups of a shingle
-GROUP_ROWS = 1000
+GROUP_ROWS = 4096        # documents that are searched together
+GUESTS = 32              # documents of a family that are in all its groups and so connect them
 BROADCAST_ROWS = 500_000
 
 
@@ -223,34 +224,34 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     best = may_link(tokens.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")))
     best = staged(best.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("hub")),
                   "near-hubs")
-    parts = best.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
-    members = staged(
-        best.join(parts, "hub").select(F.col("a").alias("id"), "hub", F.pmod(
-            F.xxhash64("a"), F.col("parts")).alias("part"))
-        .union(parts.select(F.col("hub").alias("id"), "hub",
-                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))),
-        "near-members")
+    families = smallest_reachable(best.select("a", F.col("hub").alias("b")))
+    parts = families.groupBy("smallest").agg(F.count("*").alias("rows"))
+    parts = parts.withColumn("parts", F.ceil(F.col("rows") / GROUP_ROWS))
+    home = F.pmod(F.xxhash64("id"), F.col("parts"))
+    guest = F.pmod(F.xxhash64("id", F.lit(1)), F.col("rows")) < GUESTS
+    members = staged(families.join(parts, "smallest").select(
+        "id", F.col("smallest").alias("family"), home.alias("home"), F.explode(
+            F.when(guest, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+            .otherwise(F.array(home))).alias("part")), "near-members")
     id_type = docs.schema["id"].dataType.simpleString()
-    links = staged(_with_sets(docs, members, size).groupBy("hub", "part").applyInPandas(
+    links = staged(_with_sets(docs, members, size).groupBy("family", "part").applyInPandas(
         _search_group(percent), f"a {id_type}, b {id_type}"), "near-links")
 
     # Candidates that the groups have left apart.
     groups = smallest_reachable(links)
-    tokens = (tokens.join(groups, "id", "left")
-              .select("token", "id", F.coalesce("smallest", "id").alias("group")))
+    homes = members.where("part = home").select("id", "family", "home")
+    tokens = (tokens.join(groups, "id", "left").join(homes, "id", "left")
+              .select("token", "id", F.coalesce("smallest", "id").alias("group"),
+                      F.struct("family", "home").alias("home")))
     mixed = tokens.groupBy("token").agg(F.min("group").alias("main"), F.max("group").alias("other"))
     tokens = staged(tokens.join(mixed.where("main != other").drop("other"), "token"), "near-apart")
     x, y = tokens.where("group != main").alias("x"), tokens.alias("y")
     apart = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group"))
+                   & ((F.col("x.home") != F.col("y.home")) | F.col("x.home.home").isNull())
                    & ((F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
     apart = may_link(apart.select(F.greatest("x.id", "y.id").alias("a"),
                                   F.least("x.id", "y.id").alias("b"))).select("a", "b")
     apart = staged(apart, "near-candidates")
-    one, other = members.alias("one"), members.alias("other")
-    compared = (apart.join(one, F.col("a") == F.col("one.id"))
-                .join(other, (F.col("b") == F.col("other.id")) & (F.col("one.hub") == F.col("other.hub"))
-                      & (F.col("one.part") == F.col("other.part"))).select("a", "b"))
-    apart = staged(apart.join(compared, ["a", "b"], "left_anti"), "near-candidates")
     ids = apart.select(F.col("a").alias("id")).union(apart.select("b")).distinct()
     sets = staged(_with_sets(docs, ids, size), "near-sets")
 
