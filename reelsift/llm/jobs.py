@@ -76,11 +76,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token ids, read the files back and report each one's place in them."""
-    from reelsift.llm.token_ids import read_token_ids, write_token_ids
+    from reelsift.llm.token_ids import encode_token_ids, read_token_ids
 
     path = f"{new_run_dir(spark, 'token-ids')}/ids"
-    write_token_ids(table(spark, data_dir, "documents"), path,
-                    tokenizer_path("word_bpe_49k.json"), end_id=1)
+    encode_token_ids(table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"),
+                     end_id=1).write.parquet(path)
     return read_token_ids(spark, path).select("doc_id", "start", "n_tokens",
                                               F.crc32("ids").alias("ids_crc32"))
 
@@ -109,3 +109,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelsift.llm.near_duplicates import near_duplicate_groups
 
     return near_duplicate_groups(table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents have."""
+    from reelsift.llm.repeated_passages import remove_repeats
+
+    return remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    from reelsift.llm.html_text import extract_text
+
+    return extract_text(table(spark, data_dir, "pages"))

@@ -132,14 +132,15 @@ def _block_writer(shared, key: int, end_id: int, vocabulary: int, cache_words: i
     return write
 
 
-def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
-                    id_col: str = "doc_id", text_col: str = "text",
-                    cache_words: int = 400_000) -> None:
-    """Encode every whole text, append ``end_id`` to it and write the ids in order of ``id_col``.
-
-    Ids are those of the tokenizers library without added special tokens, padding or truncation.
-    Null and empty texts have the end id only. Null ids come first; rows with equal ids follow each
-    other in any order. A block holds whole documents: one very long text can make a larger block.
+def encode_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
+                     text_col: str = "text", cache_words: int = 400_000) -> DataFrame:
+    """Encode every whole text, append ``end_id`` to it and pack the ids in order of ``id_col``.
+
+    Returns the rows of a table of token ids, to be written as Parquet: ``shard, first`` (ids before
+    the block in its shard), ``ids`` (in the block), ``documents, lengths, payload``. Ids are those of
+    the tokenizers library without added special tokens, padding or truncation. Null and empty texts
+    have the end id only. Null ids come first; rows with equal ids follow each other in any order. A
+    block holds whole documents: one very long text can make a larger block.
     """
     from tokenizers import Tokenizer
 
@@ -154,11 +155,10 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int
     writer = _block_writer(shared, hash((tokenizer_path, id(shared))), end_id,
                            max(vocabulary, end_id + 1), cache_words,
                            pa.string() if id_type == "string" else pa.int64())
-    (rows.repartitionByRange(id_col).sortWithinPartitions(id_col)
-     .mapInArrow(writer, f"first long, ids long, documents array<{id_type}>, "
-                         "lengths array<long>, payload binary")
-     .withColumn("shard", F.spark_partition_id())
-     .write.option("compression", "none").parquet(path))
+    return (rows.repartitionByRange(id_col).sortWithinPartitions(id_col)
+            .mapInArrow(writer, f"first long, ids long, documents array<{id_type}>, "
+                                "lengths array<long>, payload binary")
+            .withColumn("shard", F.spark_partition_id()))
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
