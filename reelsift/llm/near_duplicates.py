@@ -163,7 +163,7 @@ def _enough(shared: Column, percent: int) -> Column:
     overlap = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / F.lit(100.0 + percent) - 1e-6)
     rest = F.when(F.col("x.last") <= F.col("y.last"), F.col("x.n") - F.col("x.length")).otherwise(
         F.col("y.n") - F.col("y.length"))
-    return ((shared >= F.greatest(F.least("x.matches", "y.matches"), overlap - rest))
+    return ((shared >= overlap - rest)
             & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
 
 
@@ -215,13 +215,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hubs = tokens.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("top"))
     tokens = staged(tokens.join(hubs.where("hub != top").drop("top"), "token"), "near-tokens")
 
-    def may_link(pairs: DataFrame) -> DataFrame:
+    def matching(pairs: DataFrame) -> DataFrame:
+        """Pairs that share as much as the shorter prefix asks for."""
         return (pairs.groupBy("a", "b").count()
                 .join(about.alias("x"), F.col("a") == F.col("x.id"))
                 .join(about.alias("y"), F.col("b") == F.col("y.id"))
-                .where(_enough(F.col("count"), percent)).select("a", "b", "count"))
+                .where(F.col("count") >= F.least("x.matches", "y.matches")))
 
-    best = may_link(tokens.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    best = matching(tokens.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")))
     best = staged(best.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("hub")),
                   "near-hubs")
     families = smallest_reachable(best.select("a", F.col("hub").alias("b")))
@@ -249,8 +250,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     apart = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group"))
                    & ((F.col("x.home") != F.col("y.home")) | F.col("x.home.home").isNull())
                    & ((F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
-    apart = may_link(apart.select(F.greatest("x.id", "y.id").alias("a"),
-                                  F.least("x.id", "y.id").alias("b"))).select("a", "b")
+    apart = matching(apart.select(F.greatest("x.id", "y.id").alias("a"),
+                                  F.least("x.id", "y.id").alias("b")))
+    apart = apart.where(_enough(F.col("count"), percent)).select("a", "b")
     apart = staged(apart, "near-candidates")
     ids = apart.select(F.col("a").alias("id")).union(apart.select("b")).distinct()
     sets = staged(_with_sets(docs, ids, size), "near-sets")
