@@ -58,7 +58,7 @@ def benchmark_windows(benchmark: DataFrame, window: int, item_col: str,
     words = words_of(F.col(text_col))
     items = (benchmark.select(F.col(item_col).cast("string").alias("item"), words.alias("words"))
              .withColumns({"length": F.least(F.size("words"), F.lit(window)),
-                           "codes": _word_codes(F.col("words"))}).where("length > 0"))
+                           "codes": _word_codes(F.col("words"))}).where("length > 0 AND item IS NOT NULL"))
     lengths = [r.length for r in items.select("length").distinct().orderBy("length").collect()]
     parts = [items.limit(0).selectExpr("item", "length", "'' AS passage", "0 AS slot")]
     for length in lengths:

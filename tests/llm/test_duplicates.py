@@ -83,6 +83,6 @@ def test_benchmark_passages(spark, docs, no_docs, texts):
     assert len(rows) == len(texts)
     assert rows[8].items == ["2"] and rows[8].n_hit == 2 and rows[6].n_words == 0
     assert rows[5].items == [] and rows[5].n_hit == 0
-    assert rows[4].items == ["1"] and rows[4].n_hit == 12 and rows[10].n_hit == 0
+    assert rows[4].items == ["1"] and rows[4].n_hit == len(re.findall(r"[^\W_]+", passage)) and rows[10].n_hit == 0
     assert find_benchmark_passages(no_docs, items).count() == 0
     assert not any(r.n_hit for r in find_benchmark_passages(docs, items.limit(0)).collect())
