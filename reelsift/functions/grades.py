@@ -15,6 +15,9 @@ A grade is put on a scale where 1 is best. The first rule that applies wins:
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,10 +32,9 @@ _FRACTION = r"(?U)" + _OPERAND + "/" + _OPERAND
 _LETTER = r"(?U)^\W*(\w)"
 _SIGNS = r"(?U)^\W*\w([+-]*)"
 
-# Decimal digits of the Arabic-Indic and extended Arabic-Indic scripts, zero to nine, and their
-# ASCII equivalents, so that fractions written in them can be divided.
-_NON_ASCII_DIGITS = "٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹"
-_ASCII_DIGITS = "0123456789" * 2
+# All decimal digits beyond ASCII and their ASCII equivalents, so that fractions in them divide.
+_NON_ASCII_DIGITS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isdecimal())
+_ASCII_DIGITS = "".join(str(unicodedata.decimal(c)) for c in _NON_ASCII_DIGITS)
 
 
 def _ascii_digits(c: Column) -> Column:
@@ -48,6 +50,13 @@ def _scale_to_unit(x: Column) -> Column:
     return F.when(x <= 1, x).otherwise(x / m)
 
 
+def _decimal_text(x: Column) -> Column:
+    """Text of a number from 0 to 1 without an exponent."""
+    text = x.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,37)").cast("string"), "0+$", "")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def grade_columns(raw: Column) -> tuple[Column, Column, Column]:
     """Return ``(grade, grade_score, grade_kind)`` for a raw grade column."""
     g = F.replace(raw, F.lit(" "), F.lit(""))
@@ -83,7 +92,7 @@ def grade_columns(raw: Column) -> tuple[Column, Column, Column]:
     score = (F.when(kind == "numeric", _scale_to_unit(x))
              .when(kind == "fraction", quotient)
              .when(kind == "letter", (points + adjust) / 14.0))
-    grade = (F.when(score.isNotNull(), score.cast("string"))
+    grade = (F.when(score.isNotNull(), _decimal_text(score))
              .when(kind == "out_of_range", raw)
              .when(kind != "missing", g))
     return grade, score, kind

@@ -32,8 +32,13 @@ def version_path(index_path: str, version: int) -> str:
 
 def build_corpus_index(spark: SparkSession, reviews: DataFrame, projection: Projection,
                        index_path: str, encoder: HashingEncoder | None = None) -> DataFrame:
-    """Embed every searchable review with ``projection`` and write the index for its version."""
+    """Embed the searchable reviews with ``projection`` and write the index for its version.
+
+    If that version has an index already, only reviews that are not in it are added.
+    """
     path = version_path(index_path, projection.version)
+    if table_exists(spark, path):
+        return refresh_corpus_index(spark, reviews, projection, index_path, encoder)
     write_batch(embed_corpus(reviews, projection, encoder).drop("model_version"), path, 0)
     return read_index(spark, index_path, projection.version)
 

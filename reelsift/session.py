@@ -22,14 +22,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, staged tables and lineage cuts all live below it, so that any executor
     can reach them and a lost executor does not take state with it. On a cluster the setting is
-    required. A single-machine session (``local[...]``) without it gets a scratch folder of its
-    own, set in the session, since there the machine is the whole cluster.
+    required. A single-machine session (``local[...]``) without it gets a new folder in the
+    warehouse, set in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root and _is_local(spark):
-        root = tempfile.mkdtemp(prefix="reelsift-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/reelsift-{uuid.uuid4().hex[:12]}"
         spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from reelsift.functions.grades import grade_columns
+from reelsift.functions.grades import grade_columns, with_grades
 
 _DEC = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 _OP = r"(\d+\.*\d*|\.\d+)"
@@ -70,3 +70,13 @@ def test_grades_match_rules(spark):
         else:
             assert math.isclose(r["score"], want_score, rel_tol=1e-12), r
             assert math.isclose(float(r["grade"]), want_score, rel_tol=1e-12), r
+
+
+def test_other_digits_and_small_scores(spark):
+    """Values worked out by hand: digits of any script divide, and no text has an exponent."""
+    want = {"３/４": ("0.75", 0.75, "fraction"), "३/४": ("0.75", 0.75, "fraction"),
+            "0.0005": ("0.0005", 0.0005, "numeric"), "1/2": ("0.5", 0.5, "fraction"),
+            "３/０": ("３/０", None, "bad_fraction")}
+    rows = spark.createDataFrame([(k,) for k in want], "grade_raw string")
+    got = {r.grade_raw: (r.grade, r.grade_score, r.grade_kind) for r in with_grades(rows).collect()}
+    assert got == want
