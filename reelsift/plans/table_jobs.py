@@ -324,8 +324,7 @@ def top_k(spark, data_dir, k: int = 5):
 
 
 def block_similarity(spark, data_dir, k: int = 100):
-    return search.search_top_k(_query_vectors(spark, data_dir), _corpus(spark, data_dir), k,
-                               tile_rows=1024, broadcast_bytes=0)
+    return search.search_top_k(_query_vectors(spark, data_dir), _corpus(spark, data_dir), k)
 
 
 def rank_candidates(spark, data_dir):
