@@ -8,79 +8,61 @@ than one range, whatever the data size or skew of the other columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-DEFAULT_RANGE_ROWS = 1 << 20
-
+from reelsift.session import staged
 
-# Largest number of ranges whose sizes are brought to the driver; beyond it they stay in Spark.
-MAX_COLLECTED_RANGES = 1 << 20
+DEFAULT_RANGE_ROWS = 1 << 20
 
 
 def number_rows_and_total(df: DataFrame, order: list[str], range_col: F.Column,
                           out_col: str = "n", start: int = 0) -> tuple[DataFrame, int]:
     """Like :func:`number_rows`, and also return the number of rows.
 
-    The per-range sizes are one row per range (a bounded table, checked against
-    ``MAX_COLLECTED_RANGES``): they are counted once, their running totals computed on the
-    driver, and joined back as a broadcast literal table, so the input is read once for the
-    sizes and once for the numbering.
+    The input is computed once and written. One row for each range comes to the driver, where the
+    running totals are made; they are joined back as a broadcast table.
     """
-    staged = df.withColumn("__range", range_col)
-    sizes = (staged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
-             .limit(MAX_COLLECTED_RANGES + 1).collect())
-    if len(sizes) > MAX_COLLECTED_RANGES:
-        numbered = _number_rows_in_spark(staged, order, out_col, start)
-        return numbered, numbered.count()
-    spark = df.sparkSession
-    range_type = staged.schema["__range"].dataType
+    rows = staged(df.withColumn("__range", range_col), "numbering")
+    sizes = rows.groupBy("__range").agg(F.count(F.lit(1)).alias("__size")).collect()
     sizes.sort(key=lambda r: _sort_key(r["__range"]))
     firsts, before = [], 0
     for r in sizes:
         firsts.append((r["__range"], before))
         before += r["__size"]
-    table = spark.createDataFrame(
-        firsts, StructType([StructField("__range", range_type), StructField("__before", LongType())]))
+    table = df.sparkSession.createDataFrame(firsts, StructType(
+        [StructField("__range", rows.schema["__range"].dataType), StructField("__before", LongType())]))
     within = Window.partitionBy("__range").orderBy(*order)
-    numbered = (staged.join(F.broadcast(table), "__range")
+    numbered = (rows.join(F.broadcast(table), rows["__range"].eqNullSafe(table["__range"]))
+                .drop(table["__range"])
                 .withColumn(out_col, F.col("__before") + F.row_number().over(within) - 1 + start)
                 .drop("__range", "__before"))
     return numbered, before
 
 
 def _sort_key(v):
-    if isinstance(v, Row) or isinstance(v, tuple):
+    if isinstance(v, tuple):
         return tuple(_sort_key(x) for x in v)
     return (v is not None, v)
 
 
-def _number_rows_in_spark(staged: DataFrame, order: list[str], out_col: str,
-                          start: int) -> DataFrame:
-    sizes = staged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
-    firsts = sizes.select(
-        "__range",
-        (F.sum("__size").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1))
-         ).alias("__before"))
-    within = Window.partitionBy("__range").orderBy(*order)
-    return (staged.join(firsts, "__range")
-            .withColumn(out_col, F.coalesce(F.col("__before"), F.lit(0))
-                        + F.row_number().over(within) - 1 + start)
-            .drop("__range", "__before"))
-
-
 def number_rows(df: DataFrame, order: list[str], range_col: F.Column, out_col: str = "n",
                 start: int = 0) -> DataFrame:
     """Add ``out_col``: ``start`` for the first row in ``order`` and rising by 1 with no gaps.
 
-    ``range_col`` must be a non-decreasing function of ``order`` (e.g. the leading key, or an
-    offset bucket) whose groups hold a bounded number of rows. Rows equal in ``order`` get
+    ``range_col`` must be a non-decreasing function of ``order`` whose groups hold many rows, but a
+    bounded number (see :func:`value_ranges`): their sizes are brought to the driver. Rows equal in ``order`` get
     consecutive numbers in an arbitrary order among themselves.
     """
     return number_rows_and_total(df, order, range_col, out_col, start)[0]
 
 
+def value_ranges(col: str, range_rows: int = DEFAULT_RANGE_ROWS) -> F.Column:
+    """Ranges of an integer column that few rows share a value of, such as an id."""
+    return F.floor(F.col(col) / range_rows)
+
+
 def offset_ranges(range_rows: int = DEFAULT_RANGE_ROWS) -> F.Column:
     """Ranges of (partition, offset): a partition cut into blocks of ``range_rows`` offsets."""
     return F.struct(F.col("partition"), F.floor(F.col("offset") / range_rows).alias("block"))

@@ -13,19 +13,22 @@ def _decoded(results: DataFrame) -> DataFrame:
                           "offset", "timestamp")
 
 
+def newest_by_partition(decoded: DataFrame) -> DataFrame:
+    """The message with the largest offset of each key in each topic partition."""
+    return (decoded.groupBy("key", "partition")
+            .agg(F.max_by(F.struct("value", "offset", "timestamp"), "offset").alias("m"))
+            .select("key", "m.value", "partition", "m.offset", "m.timestamp"))
+
+
 def latest_results(results: DataFrame) -> DataFrame:
     """Per decoded key, the newest message: largest offset within a partition, then the latest
     timestamp across partitions (ties to the larger partition). Two small aggregations by key;
     ``max_by`` keeps one value per group, so no group is ever collected whole.
     """
-    d = _decoded(results)
-    per_partition = (d.groupBy("key", "partition")
-                     .agg(F.max_by(F.struct("offset", "timestamp", "value"), "offset").alias("m")))
-    newest = (per_partition
+    newest = (newest_by_partition(_decoded(results))
               .groupBy("key")
-              .agg(F.max_by(F.struct(F.col("m.value").alias("value"), F.col("partition"),
-                                     F.col("m.offset").alias("offset")),
-                            F.struct(F.col("m.timestamp"), F.col("partition"))).alias("n")))
+              .agg(F.max_by(F.struct("value", "partition", "offset"),
+                            F.struct("timestamp", "partition")).alias("n")))
     return newest.select(
         "key",
         F.from_json(F.col("n.value").cast("string"), MOVIE_LIST).alias("movies"),

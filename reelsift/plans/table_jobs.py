@@ -19,7 +19,7 @@ from reelsift.plans import ingest as ingest_plan
 from reelsift.plans import search as search_plan
 from reelsift.plans.models import latest_projection
 from reelsift.schemas import REVIEW_FIELDS, SEARCH_REQUEST
-from reelsift.session import new_run_dir, prepare, spread, use_json_settings
+from reelsift.session import new_run_dir, prepare, spread, staged, use_json_settings
 from reelsift.sources import tables, topics
 from reelsift.streaming import common as stream_common
 from reelsift.streaming import ingest as stream_ingest
@@ -164,8 +164,11 @@ def training_schedule(spark, data_dir):
 
 
 def no_duplicate_batches(spark, data_dir, seed: int = 7):
+    """Batches of training pairs without repeated texts; prints the pairs left out per window."""
     _, pairs = _pairs(spark, data_dir)
-    batches, _ = training.no_duplicate_batches(pairs, 8, seed)
+    batches = staged(training.no_duplicate_batches(pairs, 8, seed)[0], "training-batches")
+    for row in training.left_out_counts(pairs, batches).orderBy("window_id").toLocalIterator():
+        print(f"window {row.window_id}: {row.left_out} of {row.n_pairs} pairs left out")
     return batches
 
 
@@ -229,7 +232,7 @@ def scrape_to_table_via_topic(spark, data_dir):
     msgs = ingest_plan.clean_review_messages(lines).withColumn(
         "headers", ingest_plan.provenance_headers())
     topics.publish(msgs, f"{run}/review", ingest_plan.SCRAPE_ORDER, topic_name="review",
-                   partitions=4, range_col=ingest_plan.scrape_ranges())
+                   range_col=ingest_plan.scrape_ranges())  # one partition keeps the order
     tables.write_batch(cleaning.clean_rejects(lines), f"{run}/rejects", 0)
     stream = topics.read_topic(spark, f"{run}/review", "earliest", include_headers=True)
     q = stream_ingest.stream_ingest_reviews(
@@ -361,7 +364,7 @@ def stream_search(spark, data_dir):
     q = stream_search_mod.stream_search(
         spark, _request_stream(spark, data_dir, run),
         lambda: index_plan.read_index(spark, index_path, proj.version), proj,
-        f"{run}/inference-output", f"{run}/checkpoint", 10)
+        f"{run}/inference-output", f"{run}/checkpoint", 10, console_rows=20)
     stream_common.run_to_end(q)
     out = topics.read_topic_batch(spark, f"{run}/inference-output", include_headers=True)
     h = F.map_from_entries("headers")

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
+
+from pyspark.sql import functions as F
 
 from reelsift.operators import results
 from reelsift.operators.search import encode_results
+from reelsift.schemas import HEADERS
+from reelsift.session import checkpoint_root
+from reelsift.sources import topics
+from reelsift.streaming.common import run_to_end
+from reelsift.streaming.results import stream_latest_results
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -29,6 +37,21 @@ def test_latest_results(spark):
     assert got == {"a": (["m3"], 1, 0), "A": (["x"], 0, 2), "b ": ([None, "m9"], 1, 1)}
 
 
+def test_latest_results_on_a_stream(spark):
+    run = f"{checkpoint_root(spark)}/test-{uuid.uuid4().hex[:8]}"
+    messages = _msgs(spark).withColumn("headers", F.lit(None).cast(HEADERS))
+    paths = [f"{run}/{name}" for name in ("state", "updates", "checkpoint")]
+    for first, last in ((0, 0), (1, 1), (2, 3)):  # a run for each portion: restarts in between
+        part = messages.where(F.col("offset").between(first, last)).coalesce(1)
+        part.write.mode("append").parquet(f"{run}/topic")
+        stream = topics.read_topic(spark, f"{run}/topic")
+        run_to_end(stream_latest_results(spark, stream, *paths), 120)
+    newest = {}
+    for r in spark.read.parquet(paths[1]).orderBy("batch").collect():
+        newest[r["key"]] = (r["movies"], r["partition"], r["offset"])
+    assert newest == {"a": (["m3"], 1, 0), "A": (["x"], 0, 2), "b ": ([None, "m9"], 1, 1)}
+
+
 def test_match_results(spark):
     req = spark.createDataFrame([(1, "a"), (2, "b "), (3, "zzz"), (4, "a")],
                                 "request_id long, query string")
