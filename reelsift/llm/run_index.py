@@ -17,6 +17,7 @@ class RunIndex:
     Suffixes are in order up to the end of their string. The transform is kept as runs of equal
     letters: a run's first row and where the step to the letter before leads from there. Rows whose
     suffixes agree in ``length`` letters form a class, for which the smallest owner is sampled.
+    Directories tell the run and the class of a row.
     """
 
     def __init__(self, strings: list[bytes], owners: np.ndarray, length: int):
@@ -29,7 +30,15 @@ class RunIndex:
         def later(ranks: np.ndarray, by: int) -> np.ndarray:
             return np.where(at + by < end, ranks[np.minimum(at + by, len(text) - 1)], 0)
 
-        ranks, known, half = np.where(at < end, text + 1, 0), 1, None
+        ranks, known, half = np.where(at < end, text + 1, 0), 1, None  # text has no byte 255
+        while known < 4 and 2 * known <= length:  # the first letters fit into one number
+            ranks = (ranks << 8 * known) | later(ranks, known)
+            known *= 2
+        if known <= length < 2 * known:
+            half, rest = ranks, length - known
+        if known > 1:
+            ranks = np.unique(ranks, return_inverse=True)[1] + 1
+            half = None if half is None else ranks
         while known <= self.sizes.max(initial=0):
             ranks = _ranks(ranks, later(ranks, known))
             known *= 2
@@ -39,15 +48,17 @@ class RunIndex:
         row = np.empty_like(order)
         row[order] = at
         before = text[order - 1]
-        self.starts = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
+        is_start = np.concatenate([[True], before[1:] != before[:-1]])
+        self.starts, self.run_of = np.flatnonzero(is_start), np.cumsum(is_start) - 1
         self.leads = row[order[self.starts] - 1]
         self.last_rows = row[ends]
         half_later = later(half, rest)
         same = ((half[order[1:]] == half[order[:-1]])
                 & (half_later[order[1:]] == half_later[order[:-1]]))
-        self.classes = np.flatnonzero(np.concatenate([[True], ~same]))
+        is_first = np.concatenate([[True], ~same])
+        self.class_of = np.cumsum(is_first) - 1
         owner = np.repeat(owners, self.sizes + 1)[order]
-        self.owners = np.minimum.reduceat(owner, self.classes)
+        self.owners = np.minimum.reduceat(owner, np.flatnonzero(is_first))
 
     def first_owners(self) -> list[np.ndarray]:
         """For each string and each of its substrings of ``length``, the smallest owner of any equal.
@@ -60,9 +71,8 @@ class RunIndex:
         for step in range(1, found.shape[1] + 1):
             keep = self.sizes[live] >= step
             live, rows = live[keep], rows[keep]
-            run = np.searchsorted(self.starts, rows, "right") - 1
+            run = self.run_of[rows]
             rows = self.leads[run] + rows - self.starts[run]
             if step >= self.length:
-                group = np.searchsorted(self.classes, rows, "right") - 1
-                found[live, self.sizes[live] - step] = self.owners[group]
+                found[live, self.sizes[live] - step] = self.owners[self.class_of[rows]]
         return [f[:n - self.length + 1] for f, n in zip(found, self.sizes.tolist(), strict=True)]
