@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from reelsift.session import prepare
 ANCHOR = 16
 FILTER_BITS, SLICES = 27, 64
 CHUNK_BYTES = 1 << 20
+TOGETHER = 1 << 22  # characters of text whose stretches a task holds at once
 _BYTES = np.random.default_rng(3).integers(1, 2**63, 256).astype(np.uint64)
 
 
@@ -46,10 +48,22 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, codes[at]
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``TOGETHER`` characters; a longer text is one of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + TOGETHER, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
     """A fixed-size bit table of the anchors that two documents or more have."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             found = []
             for text in batch.column(1).to_pylist():
                 at, codes = anchors(np.frombuffer((text or "").encode(), np.uint8), length)
@@ -93,13 +107,13 @@ def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
     """Runs of strings with one shared anchor: ``anchor, bytes`` and where they stand.
 
-    Equal stretches of the documents that come together in a task make one row.
+    Equal stretches of documents that a task holds together make one row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs, length))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in batches:
+        for batch in _portions(batches):
             found: dict[tuple[int, bytes], list] = {}
             for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = (text or "").encode()
