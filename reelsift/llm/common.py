@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelsift.session import new_run_dir
+from reelsift.session import staged
 
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the cluster's shared checkpoint folder and continue from it.
-
-    Later steps then read the stored rows instead of computing them again, and a lost executor
-    costs only its running tasks.
-    """
-    spark = df.sparkSession
-    path = f"{new_run_dir(spark, name)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["staged", "word_count"]
 
 
 def word_count(text: Column, pattern: str) -> Column:
