@@ -4,7 +4,8 @@ Deterministic coin tossing cuts a text into phrases of a few characters, and the
 names into phrases again, level by level. Where a cut falls depends on a few neighbours only, so
 equal passages get the same names inside, wherever they stand in a text. A fingerprint keeps the
 smallest name in each of a fixed number of ranges: the share of places in which two fingerprints
-agree estimates the share of phrases that the texts have in common.
+agree estimates the share of phrases that the texts have in common. The shortest phrases, which
+unrelated texts share too, come last in each range, so they count where longer ones leave gaps.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from reelsift.session import prepare
 
 BITS, DIGITS = 6, 3
 PLACES = 1 << BITS
-LEVELS = (2, 3)          # phrases of about 10 and 30 characters
-FEW = 16                 # texts with fewer phrases than that also count those of level 1
+LEVELS = 3               # phrases of about 3, 10 and 30 characters
+_LAST = np.uint64(1 << (63 - BITS))  # the bit that puts names last in their range
 _PLACES = np.arange(PLACES, dtype=np.uint64) << np.uint64(64 - BITS)
 _WEIGHTS = np.random.default_rng(6).integers(0, 2**63, 256).astype(np.uint64) | np.uint64(1)
 
@@ -68,19 +69,25 @@ def phrases(names: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(names * _WEIGHTS.take(inside & 255), cuts))
 
 
+def _smallest(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest name of each range, and how many ranges ahead it was found if that one is empty."""
+    names = np.sort(names)
+    value = names[np.searchsorted(names, _PLACES) % len(names)]
+    return value, (value >> np.uint64(64 - BITS)) - np.arange(PLACES, dtype=np.uint64)
+
+
 def fingerprint(text: str | None) -> str:
     """``PLACES`` numbers of ``DIGITS`` hexadecimal digits; all 0 for a null or empty text."""
     if not text:
         return "0" * (PLACES * DIGITS)
-    names, kept = mixed(np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)), []
-    for level in range(1, max(LEVELS) + 1):
+    names, levels = mixed(np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)), []
+    for _ in range(LEVELS):
         names = phrases(names)
-        if level in LEVELS or (level == 1 and len(names) < 4 * FEW):
-            kept.append(names)
-    names = np.sort(np.concatenate(kept))
-    first = np.searchsorted(names, _PLACES)      # the smallest name of each range of names
-    value = names[first % len(names)]            # an empty range takes that of the next
-    ahead = (value >> np.uint64(64 - BITS)) - np.arange(PLACES, dtype=np.uint64)
+        levels.append(names)
+    longer = np.concatenate(levels[1:]) & ~_LAST
+    value, ahead = _smallest(longer)
+    if ahead.any():  # with a longer phrase in every range, the shortest ones change nothing
+        value, ahead = _smallest(np.concatenate([longer, levels[0] | _LAST]))
     value = mixed(value + ahead) >> np.uint64(64 - 4 * DIGITS)
     return "".join([f"{v:03x}" for v in value.tolist()])
 

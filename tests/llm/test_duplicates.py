@@ -7,10 +7,11 @@ import pytest
 
 from reelsift.llm.components import smallest_reachable
 from reelsift.llm.decontamination import find_benchmark_passages
-from reelsift.llm.fingerprints import add_fingerprints, fingerprint, likeness
+from reelsift.llm.fingerprints import add_fingerprints, fingerprint, likeness, phrases
 from reelsift.llm.near_duplicates import near_duplicate_groups
 from reelsift.llm.repeated_passages import remove_repeats
 from reelsift.llm.run_index import RunIndex
+from reelsift.llm.shingles import mixed
 
 
 def test_near_duplicate_groups(docs, no_docs, texts):
@@ -75,6 +76,20 @@ def test_fingerprints(docs, no_docs, texts):
     assert add_fingerprints(no_docs.select("doc_id", "text"), {"text": "mark"}).count() == 0
 
 
+def test_near_copies_are_alike_at_every_length(texts):
+    """Texts of 60 to 68 short phrases, each with a copy that has a few words more."""
+    sizes = set()
+    for end in range(150, 450):
+        text, longer = texts[1][:end], texts[1][:end + 12]
+        n, more = (len(phrases(mixed(np.frombuffer(t.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1))))
+                   for t in (text, longer))
+        if 60 <= n <= 68:
+            sizes.add((n < 64, more < 64))
+            a, b = fingerprint(text), fingerprint(longer)
+            assert sum(a[i:i + 3] == b[i:i + 3] for i in range(0, len(a), 3)) > 40, (n, more)
+    assert (True, False) in sizes
+
+
 def test_benchmark_passages(spark, docs, no_docs, texts):
     passage = re.sub("[a-z]", lambda m: m[0].upper(), " ".join(texts[4].split()[20:32]))
     items = spark.createDataFrame([(1, passage), (2, "two words"), (3, None), (4, "--"), (None, "hôtel")],
