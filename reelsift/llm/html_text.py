@@ -21,8 +21,9 @@ from reelsift.session import prepare
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
     |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.S | re.X)
-HIDDEN = re.compile(r"""(?:^|[\s"'/])hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
-NUMBER = re.compile(r"""\b(?:start|colspan)\s*=\s*["']?(\d{1,4})""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+NOTED = re.compile("hidden|display|colspan|start", re.I)  # other attributes are not read
+STYLE = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)(\s*!\s*important)?", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noframes".split())
@@ -42,6 +43,29 @@ SCOPE = {"table", "td", "th", "caption", "button"}
 WIDEST = 60  # columns of longer cells are not padded
 
 
+def named_values(attributes: str) -> dict[str, str]:
+    """Attributes of a tag by name in lower case; of several with one name, the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def hides(named: dict[str, str]) -> bool:
+    """Whether attributes hide their element; the last declaration in a style counts, important ones first."""
+    if "hidden" in named:
+        return True
+    declared = sorted(STYLE.findall(named.get("style", "")), key=lambda d: bool(d[2]))
+    style = {name.lower(): value.lower() for name, value, _ in declared}
+    return style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
+def whole_number(value: str | None) -> int:
+    """The number that an attribute's value starts with, else 1."""
+    digits = re.match(r"\s*(\d{1,4})", value or "")
+    return int(digits[1]) if digits else 1
+
+
 class Flow:
     """Text under way: breaks are kept back until more text comes, white space becomes one blank."""
 
@@ -108,13 +132,13 @@ class Page:
             if tag == "hr":
                 self.flow.end_line(2)
             return
-        unseen = tag in UNSEEN or bool(attributes and HIDDEN.search(attributes))
+        named = named_values(attributes) if attributes and NOTED.search(attributes) else {}
+        unseen = tag in UNSEEN or bool(named and hides(named))
         self.open.append((tag, unseen, self.flow.indent))
         self.count[tag] += 1
         self.hidden += unseen
         if self.hidden or tag not in BLOCKS:
             return
-        number = NUMBER.search(attributes) if attributes else None
         if tag == "table":
             self.flow.end_line(2)
             self.tables.append([])
@@ -123,13 +147,13 @@ class Page:
         elif tag in ("td", "th") and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.outer.append((self.flow, int(number[1]) if number else 1))
+            self.outer.append((self.flow, whole_number(named.get("colspan"))))
             self.flow = Flow()
         else:
             nested = tag in ("ul", "ol") and self.lists
             self.flow.end_line(2 if tag in SPACED and not nested else 1)
             if tag in ("ul", "ol"):
-                self.lists.append(None if tag == "ul" else int(number[1]) if number else 1)
+                self.lists.append(None if tag == "ul" else whole_number(named.get("start")))
             elif tag == "li":
                 mark = "- "
                 if self.lists and self.lists[-1] is not None:

@@ -59,6 +59,10 @@ def test_toxicity_on_held_out_texts(spark, docs, no_docs):
     ("<table><tr><th>Name<th>No<tr><td>long name<td>1</table>", "Name       No\nlong name  1"),
     ("<head><title>t</title></head><body>x<script>1<2</script><b hidden>y</b><i style='display:none'>z</i>", "x"),
     ("<!-- <p> --><pre>a\n  b</pre>", "a\n  b"), ("<div>" * 5000 + "deep</i></b>", "deep"),
+    ('<body style="overflow: hidden !important"><p class="hidden md:block">a<p title="the hidden valley">b', "a\n\nb"),
+    ("<p title='display:none'>a<p data-hidden=1>b<p class=x HIDDEN=''>c<p style='color:red;Display : none'>d", "a\n\nb"),
+    ("<i style='display:none;display:inline'>a</i><i style='visibility:hidden!important;visibility:visible'>b</i>", "a"),
+    ("<ol data-start=7 title='start=5'><li>a</ol><ol start='3'><li>b</ol>", "1. a\n\n3. b"),
 ])
 def test_visible_text(source, text):
     assert visible_text(source) == text
