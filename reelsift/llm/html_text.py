@@ -27,9 +27,13 @@ STYLE = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)(\s*!\s*import
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noframes".split())
-UNSEEN = frozenset("head script style template noscript title iframe noframes datalist svg math "
+UNSEEN = frozenset("head script style template noscript title iframe noframes datalist "
                    "object audio video canvas".split())
-SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
+#: All else, and text, ends a head that is still open.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title script style template noscript noframes".split())
+#: Inside drawings and formulas, what describes them or is kept for later use.
+UNSEEN_PARTS = frozenset("desc metadata defs symbol annotation annotation-xml".split())
+SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre xmp figure hr".split())
 BLOCKS = SPACED | frozenset(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form "
     "header html legend li main menu nav option section summary tbody td tfoot th thead tr".split())
@@ -39,7 +43,7 @@ IMPLIED = {
     "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 } | dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "tr", "caption"}, {"table"}))
-SCOPE = {"table", "td", "th", "caption", "button"}
+SCOPE = {"table", "td", "th", "caption", "button", "foreignobject"}
 WIDEST = 60  # columns of longer cells are not padded
 
 
@@ -121,6 +125,13 @@ class Page:
         self.lists, self.tables = [], []
 
     def start(self, tag: str, attributes: str) -> None:
+        if "head" in self.count and tag not in IN_HEAD:
+            self.close({"head"}, {"template", "noscript"})
+        drawn = "svg" in self.count or "math" in self.count
+        if attributes.endswith("/") and (drawn or tag in ("svg", "math")):
+            return  # only there does a slash close an element
+        if drawn and tag == "text":
+            self.flow.blank = True  # labels stand apart
         if "p" in self.count and tag in BLOCKS and tag not in ("td", "th", "caption"):
             self.close({"p"}, SCOPE)
         if tag in IMPLIED:
@@ -133,7 +144,7 @@ class Page:
                 self.flow.end_line(2)
             return
         named = named_values(attributes) if attributes and NOTED.search(attributes) else {}
-        unseen = tag in UNSEEN or bool(named and hides(named))
+        unseen = tag in UNSEEN or (drawn and tag in UNSEEN_PARTS) or bool(named and hides(named))
         self.open.append((tag, unseen, self.flow.indent))
         self.count[tag] += 1
         self.hidden += unseen
@@ -211,6 +222,8 @@ def visible_text(source: str | None) -> str:
     while True:
         tag = TAG.search(source, at)
         text = source[at:tag.start()] if tag else source[at:]
+        if page.hidden and page.open[-1][0] == "head" and text.strip():
+            page.leave()
         if text and not page.hidden:
             text = html.unescape(text) if "&" in text else text
             page.flow.write(text, as_is="pre" in page.count and bool(text.strip("\n")))
@@ -224,10 +237,13 @@ def visible_text(source: str | None) -> str:
             page.end(name)
             continue
         page.start(name, tag[3] or tag[6] or "")
-        if name in RAW:  # no tags inside
+        if name in RAW and page.open and page.open[-1][0] == name:  # no tags inside
             end = re.compile(f"</{name}", re.I).search(source, at)
+            inside = source[at:end.start() if end else None]
             if name == "textarea" and not page.hidden:
-                page.flow.write(html.unescape(source[at:end.start() if end else None]))
+                page.flow.write(html.unescape(inside))
+            elif name == "xmp" and not page.hidden and inside.strip():
+                page.flow.write(inside.strip("\n"), as_is=True)
             at = end.start() if end else len(source)
     while page.open:
         page.leave()

@@ -62,6 +62,11 @@ def test_toxicity_on_held_out_texts(spark, docs, no_docs):
     ('<body style="overflow: hidden !important"><p class="hidden md:block">a<p title="the hidden valley">b', "a\n\nb"),
     ("<p title='display:none'>a<p data-hidden=1>b<p class=x HIDDEN=''>c<p style='color:red;Display : none'>d", "a\n\nb"),
     ("<i style='display:none;display:inline'>a</i><i style='visibility:hidden!important;visibility:visible'>b</i>", "a"),
+    ("<head><title>T</title><p>text", "text"), ("<head><meta charset=utf-8>\n<title>T</title>\ntext<b>s", "texts"),
+    ("<head><noscript><img src=x>n</noscript><template><p>t</template><style>s</style></head>x", "x"),
+    ("a <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>TeX</annotation></math> b", "a x=1 b"),
+    ("<p>a<svg><title>T</title><defs/><path d='M0'/><text>b</text><text>c</text><desc>d</desc></svg> e", "a b c e"),
+    ("a<xmp>\n<b>1</b>\n  &amp;</xmp>c", "a\n\n<b>1</b>\n  &amp;\n\nc"),
     ("<ol data-start=7 title='start=5'><li>a</ol><ol start='3'><li>b</ol>", "1. a\n\n3. b"),
 ])
 def test_visible_text(source, text):
