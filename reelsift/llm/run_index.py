@@ -23,7 +23,8 @@ class RunIndex:
     def __init__(self, strings: list[bytes], owners: np.ndarray, length: int):
         self.length, self.sizes = length, np.array([len(s) for s in strings])
         text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64)
-        ends = np.cumsum(self.sizes + 1) - 1  # of each string, where its 0 stands
+        ends = np.cumsum(self.sizes + 1) - 1  # where each string ends
+        text[ends] = -1  # unlike every letter, 0 included
         at = np.arange(len(text))
         end = np.repeat(ends, self.sizes + 1)
 

@@ -52,10 +52,11 @@ def test_repeats_are_removed_byte_for_byte(docs, no_docs, texts):
     assert remove_repeats(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("letters", [b"ab", b"\0a", b"\0\1a"])
 @pytest.mark.parametrize("length", [3, 6])
-def test_run_index_finds_first_owners(length):
+def test_run_index_finds_first_owners(length, letters):
     rng = np.random.default_rng(length)
-    strings = list({bytes(rng.integers(97, 99, rng.integers(length, 30)).astype(np.uint8)) for _ in range(40)})
+    strings = list({bytes(rng.choice(list(letters), rng.integers(length, 30)).astype(np.uint8)) for _ in range(40)})
     owners, first = rng.integers(0, 100, len(strings)), {}
     for s, o in zip(strings, owners):
         for k in range(len(s) - length + 1):
