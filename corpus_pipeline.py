@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all documents that the one before it kept;
 ``sf_dir`` holds the other tables. ``run`` writes each stage's result and reads it back, so a lost
 executor or a restart costs one stage at most.
+
+Ids may repeat or be null: rows are told apart by a key of their own, which the first stage adds and
+the mix, where rows are repeated on purpose, leaves out.
 """
 
 from __future__ import annotations
@@ -19,36 +22,55 @@ from reelsift.llm.quality import rate_quality
 from reelsift.llm.token_ids import encode_token_ids
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+KEY = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key for each row, written once so that later reads find the same keys."""
+    if KEY in docs.columns:
+        return docs
+    return staged(docs.withColumn(KEY, F.monotonically_increasing_id()), "pipeline-rows")
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return docs.join(rows.select(KEY), KEY, "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    rated = rate_quality(docs, jobs.table(spark, sf_dir, "labels"))
-    return without(docs, rated.where(~F.col("keep")))
+    docs = keyed(docs)
+    labels = jobs.table(spark, sf_dir, "labels").join(docs.select("doc_id", KEY), "doc_id")
+    return without(docs, rate_quality(docs, labels, id_col=KEY).where(~F.col("keep")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates (80% of their five-word shingles in common), keep the smallest id."""
-    groups = near_duplicate_groups(docs, size=5, percent=80)
-    return without(docs, groups.where("component_id != doc_id"))
+    """Of near duplicates (80% of their five-word shingles in common), keep the smallest id.
+
+    Of rows with equal ids one is kept, and one with a null id only if the group has no other.
+    """
+    docs = keyed(docs)
+    groups = near_duplicate_groups(docs, id_col=KEY, size=5, percent=80).select(KEY, "component_id")
+    first = (groups.join(docs.select(KEY, "doc_id"), KEY).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)).alias("first")))
+    return docs.join(first.select(f"first.{KEY}"), KEY, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_benchmark_passages(docs, jobs.table(spark, sf_dir, "benchmark"))
+    docs = keyed(docs)
+    found = find_benchmark_passages(docs, jobs.table(spark, sf_dir, "benchmark"), id_col=KEY)
     return without(docs, found.where("n_hit > 0"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that the sources have their target shares of words."""
+    docs = keyed(docs)
     words = word_count(F.col("text"), jobs.BLANK_SEPARATED)
-    sizes = staged(docs.select("doc_id", "source", words.alias("size")), "pipeline-sizes")
+    sizes = staged(docs.select(KEY, "source", words.alias("size")), "pipeline-sizes")
     plan = jobs.mix_plan(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-    copies = mix_sources(sizes, plan).select("doc_id", F.col("copies").cast("int").alias("copies"))
-    return docs.join(copies, "doc_id").select(*docs.columns, F.explode(
-        F.array_repeat(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")
+    copies = mix_sources(sizes, plan, id_col=KEY).select(KEY, F.col("copies").cast("int").alias("copies"))
+    return docs.join(copies, KEY).select(*docs.columns, F.explode(
+        F.array_repeat(F.lit(1), F.col("copies"))).alias("copy")).drop("copy", KEY)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
