@@ -2,14 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelsift.session import staged
 
-__all__ = ["staged", "word_count"]
+__all__ = ["portions", "staged", "word_count"]
 
 
 def word_count(text: Column, pattern: str) -> Column:
     """Number of matches of ``pattern`` in the text; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0)).cast("long")
+
+
+def portions(batches: Iterator[pa.RecordBatch], size: int = 4 << 20, column: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text or items of lists in ``column``.
+
+    A longer text is a batch of its own.
+    """
+    for batch in batches:
+        values = batch.column(column)
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy().astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop

@@ -85,6 +85,18 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.crc32("ids").alias("ids_crc32"))
 
 
+def pieces_and_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the 32,000-piece model and decode the ids again, as digests of both."""
+    from reelsift.llm.piece_encoding import decode_pieces, encode_pieces
+
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = encode_pieces(table(spark, data_dir, "documents"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return decode_pieces(encoded, model).select("doc_id", "n_tokens", "ids_sha256",
+                                                F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is good, with sources as sites and languages as sections."""
     from reelsift.llm.quality import rate_quality
