@@ -97,6 +97,20 @@ def pieces_and_texts(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def run_digests(found: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, and digests of all its runs and of what is kept."""
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = F.get(F.sort_array(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period")))), F.lit(0))
+    length = -longest["shorter"]
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest["start"].alias("start"),
+        length.alias("length"), longest["period"].alias("period"),
+        F.floor(1000 * length / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(line, lambda t: F.concat(t, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is good, with sources as sites and languages as sections."""
     from reelsift.llm.quality import rate_quality
