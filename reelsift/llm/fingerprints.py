@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.llm.common import portions
 from reelsift.llm.shingles import mixed
 from reelsift.session import prepare
 
@@ -101,7 +102,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     rest = [c for c in docs.columns if c not in columns and c not in columns.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, column=len(rest)):
             found = [pa.array([fingerprint(t) for t in batch.column(c).to_pylist()], pa.string())
                      for c in columns]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *found],

@@ -7,17 +7,22 @@ readers split the work as they like; shards follow the order of the documents.
 
 from __future__ import annotations
 
+import string
+import sys
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reelsift.llm.range_coder import decode_block, encode_block
 from reelsift.session import prepare
 
 BLOCK_IDS = 1 << 20
+SIGNS = string.punctuation
 _WORKER: dict[int, "WordIds"] = {}
 
 
@@ -57,8 +62,8 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         found = self.before.get(word)
         if found is None:
-            head = word.rstrip(".,")
-            if head != word and self.bare.takes(head):  # a sign after letters is a part of its own
+            head = word.rstrip(SIGNS)
+            if head != word and self.bare.takes(head):  # signs after letters are a part of their own
                 found = self[head] + self[word[len(head):]]
             elif self.bare.takes(word):
                 found = self.bare.encode(word)
@@ -93,12 +98,16 @@ class BareWords:
             tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in probes)
 
     def takes(self, word: str) -> bool:
-        return self.usable and word.isalpha() and word.islower() and max(word) <= "\xff"
+        return self.usable and word.isalpha() and word.islower() and (
+            word.isascii() or max(word) <= "\xff")
 
     def encode(self, word: str) -> bytes:
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.letters)
-        return b"".join([t.id.to_bytes(4, "little") for t in self.merges.tokenize(word)])
+        ids = array("I", [t.id for t in self.merges.tokenize(word)])
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
 
 def _block_writer(shared, key: int, end_id: int, vocabulary: int, cache_words: int,
@@ -133,7 +142,7 @@ def _block_writer(shared, key: int, end_id: int, vocabulary: int, cache_words: i
 
 
 def encode_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
-                     text_col: str = "text", cache_words: int = 400_000) -> DataFrame:
+                     text_col: str = "text", cache_words: int = 600_000) -> DataFrame:
     """Encode every whole text, append ``end_id`` to it and pack the ids in order of ``id_col``.
 
     Returns the rows of a table of token ids, to be written as Parquet: ``shard, first`` (ids before
@@ -154,7 +163,7 @@ def encode_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
     id_type = rows.schema[id_col].dataType.simpleString()
     writer = _block_writer(shared, hash((tokenizer_path, id(shared))), end_id,
                            max(vocabulary, end_id + 1), cache_words,
-                           pa.string() if id_type == "string" else pa.int64())
+                           to_arrow_type(rows.schema[id_col].dataType))
     return (rows.repartitionByRange(id_col).sortWithinPartitions(id_col)
             .mapInArrow(writer, f"first long, ids long, documents array<{id_type}>, "
                                 "lengths array<long>, payload binary")

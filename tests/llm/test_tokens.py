@@ -1,6 +1,7 @@
 """Token counts and stored ids against the libraries themselves; exact round trips."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -35,10 +36,24 @@ def test_ids_are_stored_in_order(spark, docs, no_docs, texts, tmp_path):
         assert (got[i].start, got[i].n_tokens) == (start, len(ids))
         assert np.frombuffer(got[i].ids, "<u4").tolist() == ids
         start += len(ids)
+    encode_token_ids(docs.withColumn("doc_id", docs.doc_id.cast("int")), WORDS, end_id=1).write.parquet(path + "-int")
+    assert {r.doc_id: r.ids for r in read_token_ids(spark, path + "-int").collect()} == {i: r.ids for i, r in got.items()}
     encode_token_ids(no_docs, WORDS, end_id=1).write.parquet(path + "-none")
     assert read_token_ids(spark, path + "-none").count() == 0
 
 
+def test_words_with_signs_have_the_library_s_ids():
+    from tokenizers import Tokenizer
+
+    rng, library = random.Random(1), Tokenizer.from_file(WORDS)
+    with open(WORDS, encoding="utf-8") as f:
+        words = WordIds(f.read(), 1000)
+    parts = ["it", "film", "\u00e9t\u00e9", "\u00aa", "\u00b5", "\u00df", "I\u0307", "'s", "'", "!!", ".", ",", "$", "_", "7", " ", "\u0301", "<|", "|>"]
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randrange(7)))
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_full_caches_forget_only_rare_words():
     with open(WORDS, encoding="utf-8") as f:
         definition = f.read()
