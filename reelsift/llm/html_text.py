@@ -21,8 +21,9 @@ from reelsift.session import prepare
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
     |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.S | re.X)
+NEVER_ENDS = re.compile("<[!?]")
 ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
-NOTED = re.compile("hidden|display|colspan|start", re.I)  # other attributes are not read
+NOTED = re.compile("hidden|visibility|display|colspan|start", re.I)  # other attributes are not read
 STYLE = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)(\s*!\s*important)?", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -55,13 +56,16 @@ def named_values(attributes: str) -> dict[str, str]:
     return found
 
 
-def hides(named: dict[str, str]) -> bool:
-    """Whether attributes hide their element; the last declaration in a style counts, important ones first."""
-    if "hidden" in named:
-        return True
+def hides(named: dict[str, str]) -> tuple[bool, bool | None]:
+    """Whether attributes take their element out of the page, and whether they make its text invisible.
+
+    The latter is None where it is left to the elements around; those inside can show themselves again.
+    The last declaration in a style counts, important ones first.
+    """
     declared = sorted(STYLE.findall(named.get("style", "")), key=lambda d: bool(d[2]))
     style = {name.lower(): value.lower() for name, value, _ in declared}
-    return style.get("display") == "none" or style.get("visibility") == "hidden"
+    veils = {"hidden": True, "collapse": True, "visible": False, "initial": False}
+    return "hidden" in named or style.get("display") == "none", veils.get(style.get("visibility"))
 
 
 def whole_number(value: str | None) -> int:
@@ -120,10 +124,15 @@ class Page:
     """Open elements of a page and the text written so far."""
 
     def __init__(self):
-        self.open, self.count, self.hidden = [], Counter(), 0
+        self.open, self.count = [], Counter()
+        self.hidden, self.veiled = 0, False  # elements that are left out, and whether text is invisible
         self.flow, self.outer = Flow(), []   # cells are written apart, then laid out as a table
         self.lists, self.tables = [], []
 
+    @property
+    def shows(self) -> bool:
+        return not self.hidden and not self.veiled
+
     def start(self, tag: str, attributes: str) -> None:
         if "head" in self.count and tag not in IN_HEAD:
             self.close({"head"}, {"template", "noscript"})
@@ -144,8 +153,10 @@ class Page:
                 self.flow.end_line(2)
             return
         named = named_values(attributes) if attributes and NOTED.search(attributes) else {}
-        unseen = tag in UNSEEN or (drawn and tag in UNSEEN_PARTS) or bool(named and hides(named))
-        self.open.append((tag, unseen, self.flow.indent))
+        left_out, veiled = hides(named) if named else (False, None)
+        unseen = left_out or tag in UNSEEN or (drawn and tag in UNSEEN_PARTS)
+        self.open.append((tag, unseen, self.flow.indent, self.veiled))
+        self.veiled = self.veiled if veiled is None else veiled
         self.count[tag] += 1
         self.hidden += unseen
         if self.hidden or tag not in BLOCKS:
@@ -170,7 +181,8 @@ class Page:
                 if self.lists and self.lists[-1] is not None:
                     mark = f"{self.lists[-1]}. "
                     self.lists[-1] += 1
-                self.flow.write(mark, as_is=True)
+                if not self.veiled:
+                    self.flow.write(mark, as_is=True)
                 self.flow.indent += " " * min(len(mark), 60 - len(self.flow.indent))
 
     def end(self, tag: str) -> None:
@@ -192,7 +204,7 @@ class Page:
                 return
 
     def leave(self) -> None:
-        tag, unseen, indent = self.open.pop()
+        tag, unseen, indent, self.veiled = self.open.pop()
         self.count[tag] -= 1
         if not self.count[tag]:
             del self.count[tag]
@@ -219,17 +231,20 @@ class Page:
 def visible_text(source: str | None) -> str:
     """Text of one page; empty for a null or empty page, and for one that shows nothing."""
     source, page, at = source or "", Page(), 0
+    last = source.rfind(">") + 1  # behind it no tag can end
     while True:
-        tag = TAG.search(source, at)
-        text = source[at:tag.start()] if tag else source[at:]
+        tag = TAG.search(source, at, last)
+        text = source[at:tag.start()] if tag else NEVER_ENDS.split(source[at:], maxsplit=1)[0]
         if page.hidden and page.open[-1][0] == "head" and text.strip():
             page.leave()
-        if text and not page.hidden:
+        if text and page.shows:
             text = html.unescape(text) if "&" in text else text
             page.flow.write(text, as_is="pre" in page.count and bool(text.strip("\n")))
         if not tag:
             break
         at = tag.end()
+        if at == last and tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            break
         name = (tag[2] or tag[5] or "").lower()
         if not name:
             continue
@@ -240,9 +255,9 @@ def visible_text(source: str | None) -> str:
         if name in RAW and page.open and page.open[-1][0] == name:  # no tags inside
             end = re.compile(f"</{name}", re.I).search(source, at)
             inside = source[at:end.start() if end else None]
-            if name == "textarea" and not page.hidden:
+            if name == "textarea" and page.shows:
                 page.flow.write(html.unescape(inside))
-            elif name == "xmp" and not page.hidden and inside.strip():
+            elif name == "xmp" and page.shows and inside.strip():
                 page.flow.write(inside.strip("\n"), as_is=True)
             at = end.start() if end else len(source)
     while page.open:

@@ -1,11 +1,14 @@
 """Mixing sources to target weights by pivotal dependent rounding.
 
 Every document of a source should be taken ``target / size of the source`` times. The whole part
-of that rate is settled at once; the fractional part is a copy probability. Two documents of one
-source are paired and words are moved at random from one to the other until one of the two
-probabilities is 0 or 1; the other stays open for the next pair. The words of a pair never change
-in sum and neither does any document's expected number of copies, so each source meets its target
-but for the one document that is left over at the end.
+of that rate is settled at once; the fractional part is a copy probability. Two sides of one source
+are paired and words are moved at random from one to the other until a probability is 0 or 1; what
+stays open goes into the next pair. The words of a pair never change in sum and neither does any
+document's expected number of copies, so each source meets its target but for the one document that
+is left over at the end.
+
+Documents come by falling size. A large one is paired with all smaller ones together, each of which
+takes up a little of the difference. Only the last few are paired one by one, so a small one is left.
 
 Groups of documents are settled in parallel and leave one open document for each source; these
 meet again in larger groups, as a reduction tree. No group holds more than a bounded number of
@@ -52,8 +55,8 @@ def capped_targets(sizes: dict[str | None, int], weights: dict[str | None, float
 def settle(p: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> None:
     """Round the probabilities ``p`` of one source's documents in place, all but one at most.
 
-    Keeps ``sum(p * size)`` and the expectation of every ``p``. Documents come by falling size,
-    so that the one left open is a small one.
+    Keeps ``sum(p * size)`` and the expectation of every ``p``. The one left open can be any, large
+    ones most likely.
     """
     draws = rng.random(len(p))
     held = -1
@@ -75,6 +78,30 @@ def settle(p: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> None:
             held = i if not other_full else -1
 
 
+def settle_largest(p: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> None:
+    """Settle documents against all smaller ones together, as long as these can take up the words.
+
+    Documents come by falling size, and all that are open have one probability. That stays so for those
+    still open, and the expectation of every ``p`` and ``sum(p * size)`` are kept.
+    """
+    waiting = np.flatnonzero((p > 0) & (p < 1))
+    if not len(waiting):
+        return
+    own = size[waiting]
+    behind = own.sum() - np.cumsum(own)
+    common, settled = p[waiting[0]], np.zeros(len(waiting))
+    draws = rng.random(len(waiting))
+    for i, (words, smaller) in enumerate(zip(own.tolist(), behind.tolist())):
+        if words * (1 - common) > common * smaller or words * common > (1 - common) * smaller:
+            settled[i:] = common
+            break
+        taken = draws[i] < common
+        settled[i] = taken
+        common += words * (common - taken) / smaller
+        common = min(max(common, 0.0), 1.0)
+    p[waiting] = settled
+
+
 def _group_settler(seed: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return lambda rows: _settle_group(rows, seed, last)
 
@@ -88,6 +115,8 @@ def _settle_group(rows: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
     ends = np.flatnonzero(np.diff(rows["source_no"].to_numpy())) + 1
     for at in np.split(np.arange(len(rows)), ends):
         part = p[at]
+        if rows["level"].iloc[0] == 0:
+            settle_largest(part, size[at], rng)
         settle(part, size[at], rng)
         if last:
             part = np.where((part > 0) & (part < 1), rng.random(len(part)) < part, part)

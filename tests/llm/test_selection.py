@@ -1,10 +1,13 @@
 """Mixing, quality, toxicity and page texts."""
 
+import time
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelsift.llm.html_text import extract_text, visible_text
-from reelsift.llm.mixing import capped_targets, mix_sources
+from reelsift.llm.mixing import capped_targets, mix_sources, settle, settle_largest
 from reelsift.llm.quality import rate_quality
 from reelsift.llm.toxicity import score_toxicity, train_toxicity
 
@@ -14,6 +17,21 @@ def test_targets_are_capped_and_reshared():
     assert got == {"a": 20, "b": pytest.approx(190 / 3), None: pytest.approx(380 / 3), "d": 0}
 
 
+@pytest.mark.parametrize("p", [0.5, 0.03, 0.9])
+def test_what_stays_open_is_small(p):
+    size = np.array([1000.0, 700, 30] + [10] * 5000)
+    taken, runs = np.zeros(len(size)), 300
+    for seed in range(runs):
+        part, rng = np.full(len(size), p), np.random.default_rng(seed)
+        settle_largest(part, size, rng)
+        settle(part, size, rng)
+        left = (part > 0) & (part < 1)
+        assert left.sum() <= 1 and size[left].sum() <= 10
+        assert part @ size == pytest.approx(p * size.sum())
+        taken += part
+    assert abs(taken[:3] / runs - p).max() < 0.1 and abs(taken[3:].mean() / runs - p) < 0.01
+
+
 def test_sources_come_near_their_targets(spark):
     rows = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.lit("hot")).alias("source"),
@@ -24,7 +42,7 @@ def test_sources_come_near_their_targets(spark):
     assert mix[0] == mix[1] and len(mix[0]) == 6000
     for source in (r.source for r in sizes.collect()):
         own = [r for r in mix[0] if (r.doc_id % 3 > 0) == (source == "hot")]
-        assert sum(r.copies * r["size"] for r in own) == pytest.approx(own[0].target, abs=100)
+        assert sum(r.copies * r["size"] for r in own) == pytest.approx(own[0].target, abs=10)
         assert {r.copies for r in own if r["size"]} == ({0, 1} if source else {1, 2})
     assert mix_sources(rows.limit(0), plan).count() == 0
 
@@ -67,12 +85,23 @@ def test_toxicity_on_held_out_texts(spark, docs, no_docs):
     ("a <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>TeX</annotation></math> b", "a x=1 b"),
     ("<p>a<svg><title>T</title><defs/><path d='M0'/><text>b</text><text>c</text><desc>d</desc></svg> e", "a b c e"),
     ("a<xmp>\n<b>1</b>\n  &amp;</xmp>c", "a\n\n<b>1</b>\n  &amp;\n\nc"),
+    ("<p style='visibility:hidden'>a<b style='visibility:visible'>b</b>c<p>d", "b\n\nd"),
+    ("<ul style='visibility:hidden'><li>a<li style='visibility:visible'>b</ul>", "- b"),
+    ("<div hidden>a<b style='visibility:visible'>b</b></div>c", "c"), ("a <b c", "a <b c"),
+    ("a<b>b</b> <!-- c", "ab"), ("a<!-- <b> c", "a"), ("<b>a</b><?x", "a"), ("1 > 0 <!x> b", "1 > 0 b"),
     ("<ol data-start=7 title='start=5'><li>a</ol><ol start='3'><li>b</ol>", "1. a\n\n3. b"),
 ])
 def test_visible_text(source, text):
     assert visible_text(source) == text
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a>", "<!-- ", "<p title='", '<b "\'>', "<td>", "a&amp;<", "<title>"])
+def test_large_broken_pages_take_linear_time(part):
+    start = time.process_time()
+    visible_text(part * (3_000_000 // len(part)))
+    assert time.process_time() - start < 30
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a", "u"), (1, "<p>a", "u"), (None, None, None)],
                                   "page_id long, html string, text string")
