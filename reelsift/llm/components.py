@@ -12,11 +12,11 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """For every id in ``links(a, b)``: ``id`` and ``smallest``, the smallest id it is linked to.
 
     Alternates two steps: hang each id's larger neighbours on its smallest one, then its smaller
-    neighbours. The links stay as many, or fewer, and after a few steps form stars.
+    neighbours. The links stay as many, or fewer, and after a few steps form stars, in which no id has both
+    a smaller and a larger neighbour.
     """
     pairs = staged(links.where("a != b").select(F.greatest("a", "b").alias("a"),
                                                 F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
     while True:
         both = pairs.union(pairs.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -27,8 +27,6 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         small = (large.join(least, "a").where("b != least")
                  .select(F.col("b").alias("a"), F.col("least").alias("b")).union(least).distinct())
         pairs = staged(small, "links")
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if pairs.join(pairs.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty():
             return pairs.select(F.col("a").alias("id"), F.col("b").alias("smallest")).union(
                 pairs.select("b", "b").distinct())
-        before = state

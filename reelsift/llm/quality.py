@@ -1,20 +1,24 @@
 """Document quality from a text classifier and the record of the site that a document is from.
 
-A logistic regression over a few shares of each text (signs, capitals, repeated words) gives the
-evidence of the document itself. Sites and their sections have a rate of good documents, learnt
-from labelled documents by empirical Bayes: the rate of a site with few labels is drawn towards
-the rate of all documents, that of a section towards its site's. The two combine by Bayes' rule.
+A linear classifier over hashed character n-grams judges the wording of a text. Its margin and a few
+shares (signs, capitals, repeated words) go into a logistic regression, which gives the evidence of
+the document itself. Sites and their sections have a rate of good documents, learnt from labelled
+documents by empirical Bayes: the rate of a site with few labels is drawn towards the rate of all
+documents, that of a section towards its site's. A labelled document's own label is left out of the
+record it is judged by. The two combine by Bayes' rule.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.llm.common import staged
+from reelsift.llm.common import portions, staged
+from reelsift.llm.toxicity import Ngrams, ToxicityModel, train_toxicity
 
 #: What is counted in a text, and then taken as a share of its words.
 COUNTED = {
@@ -22,7 +26,7 @@ COUNTED = {
     "capitals": r"(?<!\p{L})\p{Lu}{2,}",
     "repeats": r"(?<!\S)(\S++)(?= \1(?!\S))",
 }
-FEATURES = [*COUNTED, "distinct", "log_words"]
+FEATURES = [*COUNTED, "distinct", "log_words", "wording"]
 
 
 def _features(text: Column) -> dict[str, Column]:
@@ -54,10 +58,52 @@ def _prior_weight(groups: DataFrame, rate: Column, parent: Column) -> float:
     return min(max(row.spread / max(excess, 1e-9) - 1, 1.0), 1e6)
 
 
+def _with_wording(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Replace ``text`` by the margin ``wording`` that the classifier of n-grams gives it."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    rest = [c for c in rows.columns if c != "text"]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, ngrams = shared.value, Ngrams()
+        for batch in portions(batches, column=len(rest)):
+            margins = []
+            for text in batch.column("text").to_pylist():
+                found = ngrams.of(text)
+                margins.append(float(model.weights[found].sum() / max(1, len(found)) ** 0.5))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(margins, pa.float64())],
+                                             names=[*rest, "wording"])
+
+    kinds = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in rest]
+    return rows.select(*rest, "text").mapInArrow(judge, ", ".join([*kinds, "wording double"]))
+
+
+def logistic_weights(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic regression, the constant first, by Newton's method with halved steps."""
+    centre, spread = features.mean(0), np.maximum(features.std(0), 1e-9)
+    x = np.column_stack([np.ones(len(features)), (features - centre) / spread])
+    penalty = np.r_[0, np.full(features.shape[1], ridge)]
+
+    def loss(w: np.ndarray) -> float:
+        return float(np.mean(np.logaddexp(0, x @ w) - labels * (x @ w)) + penalty @ w ** 2 / 2)
+
+    weights = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (p - labels) / len(x) + penalty * weights
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x / len(x) + np.diag(penalty + 1e-9), slope)
+        while loss(weights - step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step /= 2
+        weights -= step
+        if np.abs(step).max() < 1e-6:
+            break
+    slopes = weights[1:] / spread
+    return np.r_[weights[0] - slopes @ centre, slopes]
+
+
 def rate_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text", site_col: str = "source", section_col: str = "lang",
                  label_col: str = "quality",
-                 threshold: float = 0.3) -> DataFrame:
+                 threshold: float = 0.3, sample_rows: int = 12_000) -> DataFrame:
     """Probability that each document is good, from its text and its site's record.
 
     Returns ``id_col, text_quality, site_rate, section_rate, quality double, keep boolean``, one
@@ -67,52 +113,66 @@ def rate_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     mean, rounded. Null and empty texts are without evidence for good and get quality 0. Null
     sites and sections form groups of their own. With labels of one kind only, or none, the text
     gives no evidence and every document keeps its site's rate.
+
+    The classifier of n-grams learns from at most ``sample_rows`` labelled documents, the regression from
+    as many others, both picked by hash. Records of sites count all labels.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = staged(docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"),
-                              F.col(section_col).alias("section"),
-                              (F.trim(text) == "").alias("blank"),
-                              *[c.alias(n) for n, c in _features(text).items()]), "quality-features")
-    known = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-             .groupBy(F.col(id_col).alias("id")).agg(F.round(F.avg(label_col)).alias("label")))
-    train = staged(rows.join(known, "id").where(~F.col("blank")), "quality-labelled")
+    known = staged(labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+                   .groupBy(F.col(id_col).alias("id"))
+                   .agg(F.round(F.avg(label_col)).cast("int").alias("label")), "quality-labels")
+    for_wording = F.pmod(F.xxhash64("id", F.lit("wording")), F.lit(2)) == 0
+    named = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    model = train_toxicity(named, known.where(for_wording), "id", "text", "label", sample_rows)
+    rows = _with_wording(docs.select(
+        F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.col(section_col).alias("section"),
+        (F.trim(text) == "").alias("blank"), *[c.alias(n) for n, c in _features(text).items()],
+        text.alias("text")), model)
+    rows = staged(rows.join(known, "id", "left"), "quality-features")
+    train = rows.where("label IS NOT NULL AND NOT blank")
 
     # Rates of good documents: all, by site, by section of a site.
     by_section = staged(train.groupBy("site", "section").agg(
         F.count("*").alias("n"), F.sum("label").alias("good")), "quality-sections")
     total = by_section.agg(F.sum("n"), F.sum("good")).first()
     overall = ((total[1] or 0) + 1) / ((total[0] or 0) + 2)
-    sites = by_section.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    weight = _prior_weight(sites, F.col("good") / F.col("n"), F.lit(overall))
-    sites = sites.select("site", ((F.col("good") + weight * overall)
-                                  / (F.col("n") + weight)).alias("site_rate"))
-    sections = by_section.join(sites.withColumnRenamed("site", "of"),
-                               F.col("site").eqNullSafe(F.col("of"))).drop("of")
-    weight = _prior_weight(sections, F.col("good") / F.col("n"), F.col("site_rate"))
-    sections = sections.select(
-        F.col("site").alias("of"), F.col("section").alias("part"),
-        ((F.col("good") + weight * F.col("site_rate")) / (F.col("n") + weight)).alias("own_rate"))
-
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    sites = by_section.groupBy(F.col("site").alias("of")).agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good"))
+    site_weight = _prior_weight(sites.withColumn("n", F.col("site_n")), F.col("site_good") / F.col("site_n"),
+                                F.lit(overall))
+
+    def drawn(good: Column, n: Column, weight: float, parent: Column) -> Column:
+        return (good + weight * parent) / (n + weight)
+
+    sections = by_section.join(sites, F.col("site").eqNullSafe(F.col("of"))).drop("of")
+    section_weight = _prior_weight(sections, F.col("good") / F.col("n"), drawn(
+        F.col("site_good"), F.col("site_n"), site_weight, F.lit(overall)))
+
+    evidence = F.lit(0.0)
     if total[0] and 0 < total[1] < total[0]:
-        model = LogisticRegression(labelCol="label", regParam=1e-4, maxIter=50).fit(
-            vectors.transform(train))
-        odds = F.log(F.lit(total[1] / (total[0] - total[1])))
-        scored = model.transform(vectors.transform(rows)).withColumn(
-            "evidence", vector_to_array("rawPrediction")[1] - odds)
-    else:
-        scored = rows.withColumn("evidence", F.lit(0.0))
-    rated = (scored.join(sites.withColumnRenamed("site", "named"),
-                         F.col("site").eqNullSafe(F.col("named")), "left")
-             .join(sections, F.col("site").eqNullSafe(F.col("of"))
-                   & F.col("section").eqNullSafe(F.col("part")), "left"))
-    site_rate = F.coalesce("site_rate", F.lit(overall))
-    section_rate = F.coalesce("own_rate", site_rate)
+        sample = (train.where(~for_wording).select(*FEATURES, "label", F.xxhash64("id").alias("order"))
+                  .orderBy("order").limit(sample_rows).toPandas())
+        if sample["label"].nunique() == 2:
+            constant, *slopes = logistic_weights(sample[FEATURES].to_numpy(float), sample["label"].to_numpy(float))
+            share = sample["label"].mean()
+            evidence = sum((F.col(name) * float(slope) for name, slope in zip(FEATURES, slopes, strict=True)),
+                           F.lit(float(constant - np.log(share / (1 - share)))))
+
+    # The document's own label doesn't count in the record of its site.
+    counted = F.when(F.col("blank") | F.col("label").isNull(), 0).otherwise(1)
+    own = F.when(counted == 1, F.col("label")).otherwise(0)
+    rated = (rows.withColumn("evidence", evidence)
+             .join(sites, F.col("site").eqNullSafe(F.col("of")), "left")
+             .join(by_section.select(F.col("site").alias("within"), F.col("section").alias("part"), "n", "good"),
+                   F.col("site").eqNullSafe(F.col("within")) & F.col("section").eqNullSafe(F.col("part")), "left"))
+    known_n, known_good = (F.coalesce(F.col(c), F.lit(0)) for c in ("site_n", "site_good"))
+    site_rate = drawn(known_good - own, known_n - counted, site_weight, F.lit(overall))
+    known_n, known_good = (F.coalesce(F.col(c), F.lit(0)) for c in ("n", "good"))
+    section_rate = drawn(known_good - own, known_n - counted, section_weight, site_rate)
+    rated = rated.select("id", "blank", "evidence", site_rate.alias("site_rate"), section_rate.alias("section_rate"))
     sigmoid = lambda x: 1 / (1 + F.exp(-x))
-    quality = F.when(F.col("blank"), 0.0).otherwise(
-        sigmoid(_logit(section_rate) + F.col("evidence")))
+    quality = F.when(F.col("blank"), 0.0).otherwise(sigmoid(_logit(F.col("section_rate")) + F.col("evidence")))
     return rated.select(F.col("id").alias(id_col),
                         F.when(F.col("blank"), 0.0).otherwise(
                             sigmoid(_logit(F.lit(overall)) + F.col("evidence"))).alias("text_quality"),
-                        site_rate.alias("site_rate"), section_rate.alias("section_rate"),
+                        "site_rate", "section_rate",
                         quality.alias("quality"), (quality >= threshold).alias("keep"))

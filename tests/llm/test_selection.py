@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelsift.llm.html_text import extract_text, visible_text
 from reelsift.llm.mixing import capped_targets, mix_sources, settle, settle_largest
-from reelsift.llm.quality import rate_quality
+from reelsift.llm.quality import logistic_weights, rate_quality
 from reelsift.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -58,6 +58,16 @@ def test_quality_tells_junk_from_prose(spark, docs, no_docs):
     assert rate_quality(no_docs, labels).count() == 0
 
 
+def test_regression_finds_planted_weights():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(40_000, 3)) * [1, 5, 0.1] + [0, 3, -1]
+    true = np.array([0.5, 1.0, -0.2, 4.0])
+    y = rng.random(len(x)) < 1 / (1 + np.exp(-(true[0] + x @ true[1:])))
+    assert logistic_weights(x, y.astype(float)) == pytest.approx(true, abs=0.5)
+    apart = logistic_weights(x, (x[:, 0] > 0).astype(float))  # no finite best weights without the ridge
+    assert np.isfinite(apart).all() and apart[1] > 5
+
+
 def test_toxicity_on_held_out_texts(spark, docs, no_docs):
     rows = [(i, f"a review of film {i * 31} " + ("by that stupid clown" if i % 2 else "by a calm critic"))
             for i in range(200)]  # insults made up for the test
