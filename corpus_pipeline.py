@@ -22,25 +22,35 @@ from reelsift.llm.quality import rate_quality
 from reelsift.llm.token_ids import encode_token_ids
 
 
-KEY = "row_key"
+MARK = {"corpus_pipeline": "row key"}  # tells the key from a column of the input with the same name
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """Documents with a key for each row, written once so that later reads find the same keys."""
-    if KEY in docs.columns:
-        return docs
-    return staged(docs.withColumn(KEY, F.monotonically_increasing_id()), "pipeline-rows")
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of the documents is called so."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
 
 
-def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    return docs.join(rows.select(KEY), KEY, "left_anti").select(docs.columns)
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a key for each row, and its name; written once so that later reads find the same keys."""
+    for field in docs.schema:
+        if field.metadata == MARK:
+            return docs, field.name
+    key = free_name(docs, "row_key")
+    return staged(docs.select("*", F.monotonically_increasing_id().alias(key, metadata=MARK)), "pipeline-rows"), key
+
+
+def matching(docs: DataFrame, rows: DataFrame, key: str, how: str) -> DataFrame:
+    """The documents whose key is among those of ``rows``, or isn't, with all their columns."""
+    return docs.join(rows.select(key), key, how).select(*(f"`{c}`" for c in docs.columns))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    docs = keyed(docs)
-    labels = jobs.table(spark, sf_dir, "labels").join(docs.select("doc_id", KEY), "doc_id")
-    return without(docs, rate_quality(docs, labels, id_col=KEY).where(~F.col("keep")))
+    docs, key = keyed(docs)
+    labels = jobs.table(spark, sf_dir, "labels").select("doc_id", "quality").join(docs.select("doc_id", key), "doc_id")
+    return matching(docs, rate_quality(docs, labels, id_col=key).where(~F.col("keep")), key, "left_anti")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,29 +58,30 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of rows with equal ids one is kept, and one with a null id only if the group has no other.
     """
-    docs = keyed(docs)
-    groups = near_duplicate_groups(docs, id_col=KEY, size=5, percent=80).select(KEY, "component_id")
-    first = (groups.join(docs.select(KEY, "doc_id"), KEY).groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)).alias("first")))
-    return docs.join(first.select(f"first.{KEY}"), KEY, "left_semi").select(docs.columns)
+    docs, key = keyed(docs)
+    groups = near_duplicate_groups(docs, id_col=key, size=5, percent=80).select(key, F.col("component_id").alias("group"))
+    first = (groups.join(docs.select(key, F.col("doc_id").alias("name")), key).groupBy("group")
+             .agg(F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", key)).alias("first")))
+    return matching(docs, first.select(f"first.{key}"), key, "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    docs = keyed(docs)
-    found = find_benchmark_passages(docs, jobs.table(spark, sf_dir, "benchmark"), id_col=KEY)
-    return without(docs, found.where("n_hit > 0"))
+    docs, key = keyed(docs)
+    found = find_benchmark_passages(docs, jobs.table(spark, sf_dir, "benchmark"), id_col=key)
+    return matching(docs, found.where("n_hit > 0"), key, "left_anti")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that the sources have their target shares of words."""
-    docs = keyed(docs)
+    docs, key = keyed(docs)
     words = word_count(F.col("text"), jobs.BLANK_SEPARATED)
-    sizes = staged(docs.select(KEY, "source", words.alias("size")), "pipeline-sizes")
+    sizes = staged(docs.select(F.col(key).alias("row"), "source", words.alias("size")), "pipeline-sizes")
     plan = jobs.mix_plan(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-    copies = mix_sources(sizes, plan, id_col=KEY).select(KEY, F.col("copies").cast("int").alias("copies"))
-    return docs.join(copies, KEY).select(*docs.columns, F.explode(
-        F.array_repeat(F.lit(1), F.col("copies"))).alias("copy")).drop("copy", KEY)
+    copies = mix_sources(sizes, plan, id_col="row").select("row", F.col("copies").cast("int").alias("copies"))
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != key)).alias("document")
+    return (docs.select(F.col(key).alias("row"), rest).join(copies, "row")
+            .select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("document.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
