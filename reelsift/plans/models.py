@@ -1,12 +1,13 @@
-"""Encoder weights: a table of versions, each a ``dim x dim`` row-major matrix."""
+"""Stored encoders: versions of ``dim x dim`` weight matrices, and of learnt word vectors."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.vectors import DEFAULT_DIM, IDENTITY, Projection
+from reelsift.operators.word_vectors import WordVectorEncoder
 
 # Largest weight matrix side accepted; the matrix is broadcast to every executor.
 MAX_DIM = 4096
@@ -31,3 +32,16 @@ def latest_projection(models: DataFrame | None, dim: int = DEFAULT_DIM) -> Proje
     if w.size != d * d or not np.all(np.isfinite(w)):
         raise ValueError("model weights must be a finite dim x dim matrix")
     return Projection(version=int(row["model_version"]), weights=w.reshape(d, d))
+
+
+def save_word_vectors(vocabulary: DataFrame, path: str, version: int) -> None:
+    """Store learnt word vectors as a version of the encoder; a version that exists is not replaced."""
+    vocabulary.write.parquet(f"{path}/model_version={int(version)}")
+
+
+def word_vector_encoder(spark: SparkSession, path: str, dim: int = DEFAULT_DIM) -> tuple[WordVectorEncoder, Projection]:
+    """The encoder of the newest stored version, and what names that version to index and search."""
+    stored = spark.read.parquet(path)
+    version = int(stored.agg(F.max("model_version")).first()[0])
+    return WordVectorEncoder(stored.where(F.col("model_version") == version).drop("model_version"), dim), \
+        Projection(version, None)

@@ -12,12 +12,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.functions.vectors import DEFAULT_DIM, HashingEncoder, l2_normalized, truncated
+from reelsift.functions.vectors import DEFAULT_DIM, HashingEncoder, Projection, l2_normalized, truncated
 from reelsift.operators import cleaning, messages, ordering, results, search, training
+from reelsift.operators.word_vectors import learn_word_vectors
+from reelsift.plans import evaluation
 from reelsift.plans import index as index_plan
 from reelsift.plans import ingest as ingest_plan
 from reelsift.plans import search as search_plan
-from reelsift.plans.models import latest_projection
+from reelsift.plans.models import latest_projection, save_word_vectors, word_vector_encoder
 from reelsift.schemas import REVIEW_FIELDS, SEARCH_REQUEST
 from reelsift.session import new_run_dir, prepare, spread, staged, use_json_settings
 from reelsift.sources import tables, topics
@@ -452,6 +454,40 @@ def search_over_ingested_reviews(spark, data_dir):
                          F.pmod(F.col("id"), F.lit(1 << 40)).alias("offset"), "movie", "score")
 
 
+def learn_review_encoder(spark, data_dir):
+    """Learn word vectors from the stored reviews and save them as a version of the encoder."""
+    run = new_run_dir(spark, "encoder")
+    save_word_vectors(learn_word_vectors(_t(spark, data_dir, "review_store")), f"{run}/encoders", 1)
+    return word_vector_encoder(spark, f"{run}/encoders")[0].vocabulary_table
+
+
+def search_by_meaning(spark, data_dir):
+    """The ten best reviews per distinct search text by learnt word vectors instead of equal words."""
+    run = new_run_dir(spark, "meaning")
+    reviews = _t(spark, data_dir, "review_store")
+    save_word_vectors(learn_word_vectors(reviews), f"{run}/encoders", 1)
+    encoder, version = word_vector_encoder(spark, f"{run}/encoders")
+    index = index_plan.build_corpus_index(spark, reviews, version, f"{run}/index", encoder)
+    return search_plan.semantic_search(_t(spark, data_dir, "search_requests"), index, version, 10, encoder=encoder)
+
+
+def search_quality(spark, data_dir):
+    """How often search finds the movie of held-out reviews, with the latest and with newly fitted weights."""
+    pairs = _t(spark, data_dir, "held_out_reviews")
+    reviews = _t(spark, data_dir, "review_store")
+    fitted = staged(fit_projection(spark, data_dir).select("dim", "weights"), "fitted")
+    row = fitted.first()
+    after = Projection(-1, np.asarray(row["weights"], np.float64).reshape(row["dim"], row["dim"]))
+    n_pairs, found_before = evaluation.found_pairs(pairs, reviews, _projection(spark, data_dir))
+    _, found_after = evaluation.found_pairs(pairs, reviews, after)
+
+    def share(found):
+        return F.lit(found / n_pairs if n_pairs else None).cast("double")
+
+    return fitted.select(F.lit(n_pairs).cast("long").alias("n_pairs"), share(found_before).alias("recall_before"),
+                         share(found_after).alias("recall_after"), "weights")
+
+
 # ---- encoder tuning ---------------------------------------------------------------------------
 
 def fit_projection(spark, data_dir, seed: int = 7):
