@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.vectors import DEFAULT_DIM, HashingEncoder, Projection, l2_normalized, truncated
 from reelsift.operators import cleaning, messages, ordering, results, search, training
+from reelsift.operators.pivot_search import build_rings, search_rings
 from reelsift.operators.word_vectors import learn_word_vectors
 from reelsift.plans import evaluation
 from reelsift.plans import index as index_plan
@@ -308,6 +309,12 @@ def semantic_search_distinct_movies(spark, data_dir):
                                        _corpus(spark, data_dir), proj, 10, distinct_movies=True)
 
 
+def pruned_search(spark, data_dir):
+    """The answers of ``semantic_search`` from an index that skips vectors, with the number not skipped."""
+    rings = build_rings(_corpus(spark, data_dir), f"{new_run_dir(spark, 'rings')}/rings")
+    return search_rings(_query_vectors(spark, data_dir), rings, 10)
+
+
 def _query_vectors(spark, data_dir):
     proj = _projection(spark, data_dir)
     q = search_plan.distinct_queries(_t(spark, data_dir, "search_requests"))
