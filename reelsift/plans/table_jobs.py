@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.vectors import DEFAULT_DIM, HashingEncoder, Projection, l2_normalized, truncated
-from reelsift.operators import cleaning, messages, ordering, results, search, training
+from reelsift.operators import cleaning, messages, ordering, results, search, training, waiting
 from reelsift.operators.pivot_search import build_rings, search_rings
 from reelsift.operators.word_vectors import learn_word_vectors
 from reelsift.plans import evaluation
@@ -24,6 +24,7 @@ from reelsift.plans.models import latest_projection, save_word_vectors, word_vec
 from reelsift.schemas import REVIEW_FIELDS, SEARCH_REQUEST
 from reelsift.session import new_run_dir, prepare, spread, staged, use_json_settings
 from reelsift.sources import tables, topics
+from reelsift.streaming import answers as stream_answers
 from reelsift.streaming import common as stream_common
 from reelsift.streaming import ingest as stream_ingest
 from reelsift.streaming import retrain as stream_retrain_mod
@@ -422,6 +423,20 @@ def match_results(spark, data_dir):
                                  _t(spark, data_dir, "result_messages"))
 
 
+def search_service_report(spark, data_dir):
+    return waiting.search_service_report(_t(spark, data_dir, "search_requests"), _t(spark, data_dir, "result_messages"))
+
+
+def answer_waiting_requests(spark, data_dir):
+    """Read requests and result messages as streams to their end and give each request its answer."""
+    run = new_run_dir(spark, "waiting")
+    topics.write_topic(_t(spark, data_dir, "result_messages").select(*topics.ENVELOPE_COLUMNS), f"{run}/results", batch_id=0)
+    q = stream_answers.answer_waiting_requests(spark, _request_stream(spark, data_dir, run), topics.read_topic(
+        spark, f"{run}/results", "earliest"), f"{run}/answers", f"{run}/checkpoint")
+    stream_common.run_to_end(q)
+    return stream_answers.answers_so_far(spark, f"{run}/answers")
+
+
 def refresh_corpus_index(spark, data_dir):
     use_json_settings(spark)
     run = new_run_dir(spark, "refresh")
