@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.grades import with_grades
 from reelsift.functions.text import DEFAULT_MOVIE_PREFIX, metadata_columns, movie_slug
-from reelsift.sources.scrape import scan_scraped_pages
+from reelsift.sources.scrape import dedup_object, last_entry_per_key, line_error, parsed_pages, scan_scraped_pages
 
 # Keys that cleaning derives and writes over any scraped value of the same name.
 DERIVED_KEYS = ["date", "grade", "movie"]
@@ -89,6 +89,26 @@ def clean_rejects(lines: DataFrame, prefix: str = DEFAULT_MOVIE_PREFIX) -> DataF
             .select("line_id", "url_pos", "url", "pos", "additional", "error"))
 
 
+def scrape_load_report(lines: DataFrame) -> DataFrame:
+    """What became of every scrape line: ``line_id, error, n_pages, n_reviews, n_accepted, n_rejected``.
+
+    A line with an error counts for nothing, even if some of its pages are sound.
+    """
+    def problem(review):
+        return metadata_columns(F.try_element_at(dedup_object(review), F.lit("additional")))[2]
+
+    pages = last_entry_per_key(F.map_entries(parsed_pages(F.col("line"))))
+    problems = F.flatten(F.transform("pages", lambda p: F.transform(p["value"], problem)))
+    found = (lines.select("line_id", "line", line_error(F.col("line")).alias("error"))
+             .select("line_id", "error", F.when(F.col("error").isNull(), pages).alias("pages"))
+             .select("line_id", "error", F.size(F.coalesce("pages", F.array())).alias("n_pages"),
+                     F.coalesce(problems, F.array()).alias("problems")))
+    rejected = F.size(F.filter("problems", lambda x: x.isNotNull()))
+    return found.select("line_id", "error", *(c.cast("long").alias(name) for name, c in {
+        "n_pages": F.col("n_pages"), "n_reviews": F.size("problems"),
+        "n_accepted": F.size("problems") - rejected, "n_rejected": rejected}.items()))
+
+
 def review_object_json(cleaned: DataFrame) -> DataFrame:
     """Add ``value``: the scraped object with derived date, grade and movie, as UTF-8 JSON.
 

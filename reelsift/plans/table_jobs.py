@@ -24,11 +24,13 @@ from reelsift.plans.models import latest_projection, save_word_vectors, word_vec
 from reelsift.schemas import REVIEW_FIELDS, SEARCH_REQUEST
 from reelsift.session import new_run_dir, prepare, spread, staged, use_json_settings
 from reelsift.sources import tables, topics
+from reelsift.sources.scrape import unreadable_lines
 from reelsift.streaming import answers as stream_answers
 from reelsift.streaming import common as stream_common
 from reelsift.streaming import ingest as stream_ingest
 from reelsift.streaming import retrain as stream_retrain_mod
 from reelsift.streaming import search as stream_search_mod
+from reelsift.streaming.scrape import stream_scrape
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,6 +113,25 @@ def publish_clean_reviews(spark, data_dir):
                          ).select("line_id", "url", "pos", "key", "value")
 
 
+def scrape_load_report(spark, data_dir):
+    """Account for every scrape line; those that can't be read are put into quarantine."""
+    lines = _t(spark, data_dir, "scrape_lines")
+    use_json_settings(spark)
+    tables.write_batch(unreadable_lines(lines), f"{new_run_dir(spark, 'load-report')}/quarantine", 0)
+    return cleaning.scrape_load_report(lines)
+
+
+def scrape_stream(spark, data_dir):
+    """Clean scrape files that land in a folder and read back the messages sent to the review topic."""
+    use_json_settings(spark)
+    run = new_run_dir(spark, "scrape-stream")
+    _t(spark, data_dir, "scrape_lines").write.parquet(f"{run}/landed")
+    lines = spark.readStream.schema("line_id long, line string").parquet(f"{run}/landed")
+    stream_common.run_to_end(stream_scrape(spark, lines, f"{run}/review", f"{run}/quarantine", f"{run}/checkpoint"))
+    sent = _from_headers(topics.read_topic_batch(spark, f"{run}/review", include_headers=True))
+    return messages.decode_reviews(sent).select("line_id", "url", "pos", "value", *REVIEW_FIELDS)
+
+
 def _from_headers(msgs: DataFrame) -> DataFrame:
     h = F.map_from_entries("headers")
     return msgs.select(
