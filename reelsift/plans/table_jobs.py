@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.vectors import DEFAULT_DIM, HashingEncoder, Projection, l2_normalized, truncated
 from reelsift.operators import cleaning, messages, ordering, results, search, training, waiting
+from reelsift.operators import similar_movies as similar
 from reelsift.operators.pivot_search import build_rings, search_rings
 from reelsift.operators.word_vectors import learn_word_vectors
 from reelsift.plans import evaluation
@@ -23,7 +24,7 @@ from reelsift.plans import search as search_plan
 from reelsift.plans.models import latest_projection, save_word_vectors, word_vector_encoder
 from reelsift.schemas import REVIEW_FIELDS, SEARCH_REQUEST
 from reelsift.session import new_run_dir, prepare, spread, staged, use_json_settings
-from reelsift.sources import tables, topics
+from reelsift.sources import tables, topics, versions
 from reelsift.sources.scrape import unreadable_lines
 from reelsift.streaming import answers as stream_answers
 from reelsift.streaming import common as stream_common
@@ -337,6 +338,19 @@ def pruned_search(spark, data_dir):
     return search_rings(_query_vectors(spark, data_dir), rings, 10)
 
 
+def similar_movies(spark, data_dir):
+    return similar.similar_movies(_corpus(spark, data_dir), f"{new_run_dir(spark, 'movies')}/rings")
+
+
+def compact_review_table(spark, data_dir):
+    """Store the reviews with their index, remove the copies from both and return the table."""
+    run = new_run_dir(spark, "compact")
+    versions.write_version(_t(spark, data_dir, "review_store").select(*tables.TABLE_COLUMNS), f"{run}/reviews")
+    versions.write_version(index_plan.embed_corpus(versions.read_version(spark, f"{run}/reviews"),
+                                                   _projection(spark, data_dir)), f"{run}/index")
+    return versions.compact_review_table(spark, f"{run}/reviews", f"{run}/index")
+
+
 def _query_vectors(spark, data_dir):
     proj = _projection(spark, data_dir)
     q = search_plan.distinct_queries(_t(spark, data_dir, "search_requests"))
