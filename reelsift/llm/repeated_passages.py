@@ -2,30 +2,33 @@
 
 Every string of ``length`` bytes is filed under its anchor, the 16 bytes in it with the smallest
 hash, so equal strings meet wherever they stand. Anchors that one document alone has can't be in a
-repeated string and go no further. What is left, short stretches around shared anchors, is indexed
-anchor by anchor in run-compressed Burrows-Wheeler transforms, through which all stretches are
-streamed to find, for each string in them, the first document that has it.
+repeated string and go no further. What is left, short stretches around shared anchors, is dealt by
+anchor into groups of a few megabytes. Each group is indexed as a run-compressed Burrows-Wheeler
+transform, through which its stretches are streamed to find, for each string in them, the first
+document that has it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.llm.common import staged
+from reelsift.llm.common import portions, staged
 from reelsift.llm.run_index import RunIndex
 from reelsift.llm.shingles import mixed
 from reelsift.session import prepare
 
 ANCHOR = 16
-FILTER_BITS, SLICES = 27, 64
-CHUNK_BYTES = 1 << 20
-TOGETHER = 1 << 22  # characters of text whose stretches a task holds at once
+SEEN_BITS, FILTER_BITS, SLICES = 32, 27, 1024
+CHUNK_BYTES = 48 << 10  # an index below 64 KB is sorted fastest
+PART_ANCHORS, CHUNKS = 1 << 18, 256  # anchors dealt to a part, and the groups that a part is cut into
 _BYTES = np.random.default_rng(3).integers(1, 2**63, 256).astype(np.uint64)
 
 
@@ -48,115 +51,135 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, codes[at]
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``TOGETHER`` characters; a longer text is one of its own."""
-    for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + TOGETHER, "right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+def _pack(numbers: np.ndarray) -> bytes:
+    """Integers, compressed with their first bytes together, then their second bytes, and so on."""
+    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """A fixed-size bit table of the anchors that two documents or more have."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _portions(batches):
-            found = []
-            for text in batch.column(1).to_pylist():
-                at, codes = anchors(np.frombuffer((text or "").encode(), np.uint8), length)
-                first = np.flatnonzero(np.diff(at, prepend=-1))
-                found.append(np.unique(codes[first]).view(np.int64))
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            values = pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)],
-                names=["id", "anchors"])
+def _unpack(data: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return planes.T.copy().view("<i8").reshape(columns, -1)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = np.sort(batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS))
-            cuts = np.searchsorted(slots, np.arange(SLICES + 1) << (FILTER_BITS - 6))
-            yield pa.RecordBatch.from_pydict({"part": pa.array(range(SLICES), pa.int32()), "slots": pa.array(
-                [slots[a:b].astype("<u4").tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
+
+def _anchors_of(text: str | None, length: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """A text's bytes and its runs of strings with one anchor: first and last string, and 32 bits of the hash.
+
+    Anchors have small hashes by choice, so these are the bits that the choice leaves even.
+    """
+    data = (text or "").encode()
+    at, codes = anchors(np.frombuffer(data, np.uint8), length)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    return data, first, np.append(first[1:], len(at))[:len(first)], (codes[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def _shared_anchors(docs: DataFrame, length: int) -> tuple[np.ndarray, int]:
+    """A fixed-size bit table of the anchors that two documents or more have, and how many anchors there are.
+
+    The table only spares work: whatever it lets through is compared byte for byte later.
+    """
+    width = 1 << SEEN_BITS - 10  # hashes in each of the slices
+    fold = 1 << SEEN_BITS - FILTER_BITS
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            found = [np.unique(_anchors_of(text, length)[3]) for text in batch.column(1).to_pylist()]
+            slots = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
+            cuts = np.searchsorted(slots, np.arange(SLICES + 1) * width)
+            parts = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int32()), "slots": pa.array(
+                [np.diff(slots[cuts[i]:cuts[i + 1]], prepend=i * width).astype("<u4").view(np.uint8)
+                 .reshape(-1, 4).T.tobytes() for i in parts.tolist()], pa.binary())})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width, tables = 1 << (FILTER_BITS - 6), {}
-        for batch in batches:
-            for part, slots in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                table = tables.setdefault(part, np.zeros(width, bool))
-                table[np.frombuffer(slots, "<u4") - part * width] = True
-        yield pa.RecordBatch.from_pydict({
-            "part": pa.array(list(tables), pa.int32()),
-            "slots": pa.array([np.packbits(t).tobytes() for t in tables.values()], pa.binary())})
-
-    id_type, kind = docs.schema["id"].dataType.simpleString(), "part int, slots binary"
-    seen = docs.mapInArrow(find, f"id {id_type}, anchors array<long>")
-    shared = (seen.select("id", F.explode("anchors").alias("anchor")).groupBy("anchor")
-              .agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last"))
-    rows = (shared.select("anchor").mapInArrow(place, kind).repartition("part")
-            .mapInArrow(gather, kind).collect())  # SLICES rows, 16 MB in all
-    table = np.zeros((SLICES, 1 << (FILTER_BITS - 9)), np.uint8)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for part, group in groupby(rows, key=itemgetter(0)):
+            once, twice, n = np.zeros(width, bool), np.zeros(width, bool), 0
+            for _, packed in group:
+                steps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+                slots = np.cumsum(steps, dtype=np.int64)
+                twice[slots[once[slots]]] = True
+                twice[slots[1:][steps[1:] == 0]] = True
+                once[slots] = True
+                n += len(slots)
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int32()), "n": pa.array([n], pa.int64()),
+                "shared": pa.array([np.packbits(twice.reshape(-1, fold).any(1)).tobytes()], pa.binary())})
+
+    rows = (docs.mapInArrow(find, "part int, slots binary").repartition("part").sortWithinPartitions("part")
+            .mapInArrow(gather, "part int, n long, shared binary").collect())  # SLICES rows, 16 MB in all
+    table = np.zeros((SLICES, width // fold // 8), np.uint8)
     for row in rows:
-        table[row.part] = np.frombuffer(row.slots, np.uint8)
-    return table.ravel()
+        table[row.part] = np.frombuffer(row.shared, np.uint8)
+    return table.ravel(), sum(row.n for row in rows)
 
 
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
-    """Runs of strings with one shared anchor: ``anchor, bytes`` and where they stand.
+    """Runs of strings with one shared anchor and where they stand, packed by the part they are dealt to.
 
-    Equal stretches of documents that a task holds together make one row.
+    Equal stretches of documents that a task holds together are sent once. ``stretches`` has the chunk,
+    size and number of places of each, ``places`` the document and first byte of each place.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs, length))
+    table, n = _shared_anchors(docs, length)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    parts = n // PART_ANCHORS + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in _portions(batches):
-            found: dict[tuple[int, bytes], list] = {}
+        for batch in portions(batches):
+            found: dict[bytes, list] = {}
+            chunks = []
             for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                data = (text or "").encode()
-                at, codes = anchors(np.frombuffer(data, np.uint8), length)
-                first = np.flatnonzero(np.diff(at, prepend=-1))
-                slots = (codes[first] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                keep = (table[slots >> 3] >> (7 - (slots & 7))) & 1 > 0
-                last = np.append(first[1:], len(at))[keep] + length - 1
-                for a, b, code in zip(first[keep].tolist(), last.tolist(),
-                                      codes[first[keep]].view(np.int64).tolist(), strict=True):
-                    found.setdefault((code, data[a:b]), []).append((doc, a))
+                data, first, last, slots = _anchors_of(text, length)
+                bits = slots >> SEEN_BITS - FILTER_BITS
+                keep = (table[bits >> 3] >> (7 - (bits & 7))) & 1 > 0
+                for a, b, chunk in zip(first[keep].tolist(), (last[keep] + length - 1).tolist(),
+                                       (slots[keep] * (parts * CHUNKS) >> SEEN_BITS).tolist(), strict=True):
+                    places = found.setdefault(data[a:b], [])
+                    if not places:
+                        chunks.append(chunk)
+                    places += doc, a
+            order = np.argsort(chunks, kind="stable")
+            strings, places = list(found), list(found.values())
+            chunks = np.array(chunks, np.int64)[order]
+            cuts = np.flatnonzero(np.diff(chunks // CHUNKS, prepend=-1, append=-1)).tolist()
+            rows: tuple[list, ...] = ([], [], [], [])
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                own = order[a:b].tolist()
+                letters, where = [strings[i] for i in own], [places[i] for i in own]
+                stretches = np.array([chunks[a:b] % CHUNKS, [*map(len, letters)], [len(w) // 2 for w in where]])
+                for column, value in zip(rows, (
+                        chunks[a] // CHUNKS, zstandard.compress(b"".join(letters), 1), _pack(stretches),
+                        _pack(np.array([*chain.from_iterable(where)], np.int64).reshape(-1, 2).T.copy())), strict=True):
+                    column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in found], pa.int64()), pa.array([k[1] for k in found], pa.binary()),
-                 pa.array([[d for d, _ in v] for v in found.values()], pa.list_(batch.column(0).type)),
-                 pa.array([[a for _, a in v] for v in found.values()], pa.list_(pa.int64()))],
-                names=["anchor", "bytes", "docs", "places"])
+                [pa.array(rows[0], pa.int64()), *(pa.array(r, pa.binary()) for r in rows[1:])],
+                names=["part", "letters", "stretches", "places"])
+
+    return docs.mapInArrow(find, "part long, letters binary, stretches binary, places binary")
 
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"anchor long, bytes binary, docs array<{id_type}>, places array<long>")
+
+def _unpacked(letters: bytes, stretches: bytes, places: bytes) -> Iterator[tuple]:
+    """Chunk, bytes, documents and places of each stretch."""
+    chunks, sizes, counts = _unpack(stretches, 3)
+    data, (docs, starts) = zstandard.decompress(letters), _unpack(places, 2).tolist()
+    ends, lasts = np.cumsum(sizes), np.cumsum(counts)
+    for chunk, a, b, i, j in zip(*(c.tolist() for c in (chunks, ends - sizes, ends, lasts - counts, lasts)), strict=True):
+        yield chunk, data[a:b], docs[i:j], starts[i:j]
 
 
 def _repeats(length: int):
-    """Reads stretches in order of their anchors and yields what earlier documents have too."""
-    def spans(rows: list[tuple]) -> pa.RecordBatch:
-        first: dict[tuple[int, bytes], int] = {}
-        for anchor, data, docs, _ in rows:
-            first[anchor, data] = min(first.get((anchor, data), docs[0]), *docs)
-        kinds: dict[int, int] = {}
-        for anchor, _ in first:
-            kinds[anchor] = kinds.get(anchor, 0) + 1
-        mixed_kinds = [k for k in first if kinds[k[0]] > 1]  # else all strings are from one stretch
-        owners: dict[tuple[int, bytes], np.ndarray] = {}
-        if mixed_kinds:
-            index = RunIndex([k[1] for k in mixed_kinds], np.array([first[k] for k in mixed_kinds]), length)
-            owners = dict(zip(mixed_kinds, index.first_owners(), strict=True))
+    """Reads packed stretches in order of their parts and yields what earlier documents have too."""
+    def spans(rows: list[tuple], first: dict[bytes, int]) -> pa.RecordBatch:
+        index = RunIndex(list(first), np.array(list(first.values())), length)
+        owners = dict(zip(first, index.first_owners(), strict=True))
         out: tuple[list, list, list] = [], [], []
-        for anchor, data, docs, places in rows:
-            known = owners.get((anchor, data))
-            whole, least = first[anchor, data], None if known is None else int(known.max())
+        for _, data, docs, places in rows:
+            known = owners[data]
+            least, most = int(known.min()), int(known.max())
             for doc, place in zip(docs, places, strict=True):
-                if doc > (whole if known is None else least):
+                if doc > most:
                     cuts = [(0, len(data))]
-                elif known is None or doc <= known.min():
+                elif doc <= least:
                     continue
                 else:
                     edges = np.flatnonzero(np.diff(known < doc, prepend=False, append=False))
@@ -167,16 +190,21 @@ def _repeats(length: int):
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], names=["id", "from", "to"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size > CHUNK_BYTES and row[0] != rows[-1][0]:
-                    yield spans(rows)
-                    rows, size = [], 0
-                rows.append(row)
-                size += len(row[1]) + 16 * len(row[2])
-        if rows:
-            yield spans(rows)
+        packed = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, group in groupby(packed, key=itemgetter(0)):
+            stretches = sorted((s for row in group for s in _unpacked(*row[1:])), key=itemgetter(0))
+            rows, first, size = [], {}, 0
+            for _, chunk in groupby(stretches, key=itemgetter(0)):
+                for row in chunk:
+                    rows.append(row)
+                    if row[1] not in first:
+                        size += len(row[1]) + 1
+                    first[row[1]] = min(first.get(row[1], row[2][0]), *row[2])
+                if size > CHUNK_BYTES:
+                    yield spans(rows, first)
+                    rows, first, size = [], {}, 0
+            if rows:
+                yield spans(rows, first)
     return run
 
 
@@ -194,7 +222,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     prepare(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     stretches = _stretches(docs.where(F.col("id").isNotNull()), length)
-    spans = (stretches.repartition("anchor").sortWithinPartitions("anchor")
+    spans = (stretches.repartition("part").sortWithinPartitions("part")
              .mapInArrow(_repeats(length), "id long, from long, to long"))
     spans = staged(spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("spans")),
                    "repeat-spans")

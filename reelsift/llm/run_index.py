@@ -5,19 +5,14 @@ from __future__ import annotations
 import numpy as np
 
 
-def _ranks(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Dense ranks, from 1, of pairs of ranks."""
-    pairs = high * (int(low.max(initial=0)) + 1) + low
-    return np.unique(pairs, return_inverse=True)[1] + 1
-
-
 class RunIndex:
     """Index of ``strings`` with, for each, the ``owner`` it first came from.
 
     Suffixes are in order up to the end of their string. The transform is kept as runs of equal
     letters: a run's first row and where the step to the letter before leads from there. Rows whose
-    suffixes agree in ``length`` letters form a class, for which the smallest owner is sampled.
-    Directories tell the run and the class of a row.
+    suffixes agree in ``length`` letters share the smallest owner among them; it is sampled where it
+    changes from one row to the next. Nothing is kept for each letter, so repeated text takes no room:
+    a row's run and owner are found by search among these ends.
     """
 
     def __init__(self, strings: list[bytes], owners: np.ndarray, length: int):
@@ -31,49 +26,68 @@ class RunIndex:
         def later(ranks: np.ndarray, by: int) -> np.ndarray:
             return np.where(at + by < end, ranks[np.minimum(at + by, len(text) - 1)], 0)
 
-        ranks, known, half = np.where(at < end, text + 1, 0), 1, None  # text has no byte 255
-        while known < 4 and 2 * known <= length:  # the first letters fit into one number
-            ranks = (ranks << 8 * known) | later(ranks, known)
-            known *= 2
-        if known <= length < 2 * known:
-            half, rest = ranks, length - known
-        if known > 1:
-            ranks = np.unique(ranks, return_inverse=True)[1] + 1
-            half = None if half is None else ranks
-        while known <= self.sizes.max(initial=0):
-            ranks = _ranks(ranks, later(ranks, known))
-            known *= 2
-            if known <= length < 2 * known:
-                half, rest = ranks, length - known
-        order = np.argsort(ranks, kind="stable")
+        bits = len(text).bit_length()  # of a place or a rank
+        packed = 3 * bits <= 64  # then a key and its place are sorted as one number, which is much faster
+        room = 64 - bits if packed else 64
+
+        def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The places in order of their keys, equal ones as they stand, and dense ranks from 1."""
+            if packed:
+                keys = np.sort((keys << np.uint64(bits)) | at.astype(np.uint64))
+                order, keys = (keys & np.uint64((1 << bits) - 1)).astype(np.int64), keys >> np.uint64(bits)
+            else:
+                order = np.argsort(keys, kind="stable")
+                keys = keys[order]
+            ranks = np.empty(len(keys), np.uint64)
+            ranks[order] = np.cumsum(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            return order, ranks
+
+        def joined(ranks: np.ndarray, count: int, by: int, width: int) -> np.ndarray:
+            keys = ranks
+            for i in range(1, count):
+                keys = (keys << np.uint64(width)) | later(ranks, i * by)
+            return keys
+
+        letters = np.where(at < end, text + 1, 0).astype(np.uint64)  # text has no byte 255
+        known = min(room // 8, length)
+        order, ranks = ranked(joined(letters, known, 1, 8))
+        while known <= self.sizes.max(initial=0):  # as many ranks at a time as fit into one number
+            if known <= length:
+                part, held = ranks, known
+            order, ranks = ranked(joined(ranks, room // bits, known, bits))
+            known *= room // bits
         row = np.empty_like(order)
         row[order] = at
         before = text[order - 1]
         is_start = np.concatenate([[True], before[1:] != before[:-1]])
-        self.starts, self.run_of = np.flatnonzero(is_start), np.cumsum(is_start) - 1
+        self.starts = np.flatnonzero(is_start)
         self.leads = row[order[self.starts] - 1]
         self.last_rows = row[ends]
-        half_later = later(half, rest)
-        same = ((half[order[1:]] == half[order[:-1]])
-                & (half_later[order[1:]] == half_later[order[:-1]]))
+        same = np.ones(len(text) - 1, bool)
+        for by in {*range(0, length - held, held), length - held}:
+            piece = later(part, by)[order]
+            same &= piece[1:] == piece[:-1]
         is_first = np.concatenate([[True], ~same])
-        self.class_of = np.cumsum(is_first) - 1
-        owner = np.repeat(owners, self.sizes + 1)[order]
-        self.owners = np.minimum.reduceat(owner, np.flatnonzero(is_first))
+        classes = np.flatnonzero(is_first)
+        least = np.minimum.reduceat(np.repeat(owners, self.sizes + 1)[order], classes)
+        whole = (end - at)[order[classes]] >= length  # shorter suffixes are never looked up
+        classes, least = classes[whole], least[whole]
+        changes = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        self.owner_starts, self.owners = classes[changes], least[changes]
 
     def first_owners(self) -> list[np.ndarray]:
         """For each string and each of its substrings of ``length``, the smallest owner of any equal.
 
         Reads all strings from their ends at once, one letter a step. The row of a suffix tells the
-        class of its first ``length`` letters, so the match is known without going back to a text.
+        owner of its first ``length`` letters, so the match is known without going back to a text.
         """
         found = np.zeros((len(self.sizes), int(self.sizes.max(initial=0))), self.owners.dtype)
         live, rows = np.arange(len(self.sizes)), self.last_rows
         for step in range(1, found.shape[1] + 1):
             keep = self.sizes[live] >= step
             live, rows = live[keep], rows[keep]
-            run = self.run_of[rows]
+            run = np.searchsorted(self.starts, rows, "right") - 1
             rows = self.leads[run] + rows - self.starts[run]
             if step >= self.length:
-                found[live, self.sizes[live] - step] = self.owners[self.class_of[rows]]
+                found[live, self.sizes[live] - step] = self.owners[np.searchsorted(self.owner_starts, rows, "right") - 1]
         return [f[:n - self.length + 1] for f, n in zip(found, self.sizes.tolist(), strict=True)]

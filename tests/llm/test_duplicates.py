@@ -65,6 +65,25 @@ def test_run_index_finds_first_owners(length, letters):
         assert [first[s[k:k + length]] for k in range(len(s) - length + 1)] == found.tolist()
 
 
+def test_run_index_grows_with_runs_not_letters():
+    text = np.random.default_rng(1).integers(97, 123, 500).astype(np.uint8).tobytes()
+    strings = [text[i:i + 300] for i in range(200)]  # all different, of the same passages
+    index = RunIndex(strings, np.arange(200), 50)
+    kept = sum(v.size for v in vars(index).values() if isinstance(v, np.ndarray))
+    assert kept < sum(map(len, strings)) / 10
+
+
+def test_run_index_of_millions_of_letters():
+    text = np.random.default_rng(2).integers(97, 99, 30_000).astype(np.uint8).tobytes()
+    strings = [text[i:i + 75] for i in range(len(text) - 75)]
+    first = {}
+    for i, s in enumerate(strings):
+        for k in range(26):
+            first.setdefault(s[k:k + 50], i)
+    found = RunIndex(strings, np.arange(len(strings)), 50).first_owners()
+    assert all([first[s[k:k + 50]] for k in range(26)] == f.tolist() for s, f in zip(strings, found))
+
+
 def test_fingerprints(docs, no_docs, texts):
     named = add_fingerprints(docs.select("doc_id", "text"), {"text": "mark"})
     marks = {r.doc_id: r.mark for r in named.collect()}
