@@ -94,3 +94,10 @@ def test_clean_and_rejects_partition_the_reviews(spark):
     ann = [r for r in cleaned if r["critic"] == "Ann"]
     assert len(ann) == 2 and all(r["movie"] == "alpha_2020" and r["grade_score"] == 0.75
                                  and r["date"] == "Jan 1, 2020" for r in ann)
+
+
+def test_unparsed_grades_are_counted_by_text(spark):
+    raw = ["splendid!", "splendid!", "4/5", "B+", None, "", "two thumbs"]
+    graded = cleaning.normalize_grades(spark.createDataFrame([(g,) for g in raw], "grade_raw string"))
+    got = {r.grade: r.n_reviews for r in cleaning.unparsed_grades(graded).collect()}
+    assert got == {"splendid!": 2, "twothumbs": 1, "": 1}  # spaces are left out of grades

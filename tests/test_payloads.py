@@ -52,3 +52,15 @@ def test_decode_keeps_text_and_last_repeated_key(spark):
     assert r["critic"] == "5" and r["movie"] is None and r["grade"] == "3.5" and r["review"] == ""
     assert by_offset[21]["movie"] == "b"
     assert set(REVIEW_FIELDS) <= set(ok[0].asDict())
+
+
+def test_required_fields_may_be_null_but_not_absent(spark):
+    full = {"critic": "A", "movie": None, "state": "", "date": 0}
+    values = [full, {**full, "extra": 1}, {"critic": "A", "state": "x"}, {"nested": full}]
+    rows = [(i, bytearray(json.dumps(v).encode())) for i, v in enumerate(values)]
+    msgs = spark.createDataFrame(rows, "offset long, value binary")
+    got = {r.offset: (r.valid, r.missing) for r in messages.validate_required_fields(msgs).collect()}
+    assert got == {0: (True, []), 1: (True, []), 2: (False, ["movie", "date"]),
+                   3: (False, ["critic", "movie", "state", "date"])}
+    only = messages.validate_required_fields(msgs, ["extra"]).where("valid").collect()
+    assert [r.offset for r in only] == [1]
