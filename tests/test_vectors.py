@@ -37,3 +37,10 @@ def test_normalize_and_truncate(spark):
                      truncated(l2_normalized(F.col("v")), 2).alias("t")).collect()
     assert np.allclose(rows[0]["n"], [0.6, 0.8, 0.0]) and rows[1]["n"] == [0.0, 0.0, 0.0]
     assert np.allclose(rows[0]["t"], [0.6, 0.8]) and math.isclose(sum(rows[0]["t"]), 1.4)
+
+
+def test_length_is_taken_once_per_vector(spark):
+    """Not once for each entry, which takes the square of the time."""
+    plan = spark.range(1).select(F.array(F.col("id") * 3.0, F.col("id") * 4.0).alias("v")).select(
+        l2_normalized(F.col("v")).alias("n"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("aggregate(") == 1
