@@ -10,6 +10,7 @@ import regex
 from pyspark.sql import functions as F
 
 from reelsift.functions.vectors import HashingEncoder, l2_normalized, truncated
+from reelsift.plans import table_jobs
 
 TEXTS = ["A great film, truly GREAT.", "", "   ", "!!!", "Ünïcode ß and 日本語 text 42",
          "tabs\tand\nnewlines", "repeat repeat repeat"]
@@ -44,3 +45,10 @@ def test_length_is_taken_once_per_vector(spark):
     plan = spark.range(1).select(F.array(F.col("id") * 3.0, F.col("id") * 4.0).alias("v")).select(
         l2_normalized(F.col("v")).alias("n"))._jdf.queryExecution().analyzed().toString()
     assert plan.count("aggregate(") == 1
+
+
+def test_truncated_job_keeps_the_first_values_of_unit_vectors(spark, small_dir):
+    whole = {r.id: r.embedding for r in table_jobs.l2_normalize(spark, small_dir).collect()}
+    cut = table_jobs.truncate_embedding(spark, small_dir)
+    assert "aggregate(" not in cut._jdf.queryExecution().analyzed().toString()  # no sums entry by entry
+    assert {r.id: r.embedding for r in cut.collect()} == {i: v[:64] for i, v in whole.items()}
