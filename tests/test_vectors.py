@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import math
+from hashlib import md5
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
+from reelsift.functions import vectors
 from reelsift.functions.vectors import HashingEncoder, l2_normalized, truncated
 from reelsift.plans import table_jobs
 
@@ -52,3 +55,12 @@ def test_truncated_job_keeps_the_first_values_of_unit_vectors(spark, small_dir):
     cut = table_jobs.truncate_embedding(spark, small_dir)
     assert "aggregate(" not in cut._jdf.queryExecution().analyzed().toString()  # no sums entry by entry
     assert {r.id: r.embedding for r in cut.collect()} == {i: v[:64] for i, v in whole.items()}
+
+
+def test_each_distinct_word_is_hashed_once(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(vectors, "md5", lambda word: hashed.append(word) or md5(word))
+    codes = vectors._hashed(pa.array([["film", "good", "film"], None, [], ["good"]]), 384).to_pylist()
+    assert sorted(hashed) == [b"film", b"good"]
+    film, good = (int(h[:8], 16) % 384 * 2 + int(h[8], 16) % 2 for h in (md5(w).hexdigest() for w in (b"film", b"good")))
+    assert codes == [[film, good, film], None, [], [good]]
