@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 
 from reelsift.operators.similar_movies import similar_movies
+from reelsift.operators.word_vectors import sum_vectors
 
 
 def test_neighbours_equal_plain_comparison(spark, tmp_path):
@@ -26,3 +27,9 @@ def test_neighbours_equal_plain_comparison(spark, tmp_path):
     for movie, vector in unit.items():
         scores = sorted((-round(float(v @ vector), 6), m) for m, v in unit.items() if m != movie)[:10]
         assert found[movie] == [(m, -s + 0.0) for s, m in scores], movie
+
+
+def test_sums_are_whole_when_a_task_can_hold_few(spark):
+    rows = spark.createDataFrame([(f"m{i % 20}", [1.0, float(i)]) for i in range(200)], "token string, vector array<double>")
+    sums = {r.token: r.vector for r in sum_vectors(rows.repartition(3), 2, held=3).collect()}
+    assert sums == {f"m{i}": [10.0, float(sum(range(i, 200, 20)))] for i in range(20)}
