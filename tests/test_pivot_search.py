@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelsift.operators.pivot_search import build_rings, greatest_scores, search_rings
+from reelsift.operators.pivot_search import _within_reach, build_rings, greatest_scores, search_rings
 from reelsift.plans import table_jobs
 
 
@@ -49,3 +49,18 @@ def test_groups_are_skipped(spark, tmp_path):
     assert search_rings(found.limit(0).selectExpr("key", "array(0D) AS embedding"), rings).count() == 0
     assert search_rings(spark.createDataFrame([("a", [1.0])], "key string, embedding array<double>"),
                         build_rings(corpus.limit(0), str(tmp_path / "none"))).count() == 0
+
+
+def test_near_scores_are_told_apart():
+    """Scores closer to each other than single precision can tell, and copies of the best vector, are all kept."""
+    rng = np.random.default_rng(3)
+    vectors = np.repeat(rng.normal(size=(1, 384)), 60, axis=0)
+    vectors[30:] += rng.normal(size=(30, 384)) * 1e-4
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries = np.vstack([vectors[::20], np.zeros(384)])
+    exact = queries @ vectors.T
+    tenth = np.sort(np.round(exact, 6), axis=1)[:, -10]
+    for least in (np.full(4, -np.inf), tenth):
+        query, at, scores = _within_reach(queries, queries.astype(np.float32), np.arange(4), vectors.T, least, 10)
+        assert np.allclose(scores, exact[query, at], atol=1e-12)
+        assert set(zip(*np.nonzero(np.round(exact, 6) >= tenth[:, None]))) <= set(zip(query, at))
