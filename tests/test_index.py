@@ -25,3 +25,10 @@ def test_index_stores_few_entries_and_gives_full_vectors(spark, tmp_path):
     np.testing.assert_allclose([r.embedding for r in index], [r.embedding for r in expected], atol=1e-12)
     stored = spark.read.parquet(version_path(str(tmp_path / "index"), 4)).orderBy("id").collect()
     assert [len(r.factors) for r in stored] == [3, 0, 1]
+
+
+def test_an_index_of_one_file_is_read_in_small_tasks(spark, tmp_path):
+    reviews = spark.createDataFrame([(i, f"word{i}", "m") for i in range(40)], "id long, review string, movie string").coalesce(1)
+    index = build_corpus_index(spark, reviews, IDENTITY, str(tmp_path / "index"))
+    assert index.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in index.collect()) == list(range(40))
